@@ -53,15 +53,19 @@ def proxy_resistance(cycles: DataFrame) -> Column:
     return proxy
 
 
-def degradation_proxies(cycles: DataFrame, fill_resistance: float | None = None) -> DataFrame:
+def degradation_proxies(
+    cycles: DataFrame, fill_resistance: float | None = None, fill_gaps: bool = True
+) -> DataFrame:
     """Add ``capacity_ah`` and ``internal_resistance_ohm`` (proxies where not measured).
 
     ``fill_resistance`` is the fleet median of the filled resistance; it is computed
-    here when not given.
+    here when not given.  With ``fill_gaps=False`` remaining gaps stay NULL.
     """
     out = cycles.withColumn(
         "capacity_ah", F.coalesce(F.col("discharge_capacity_proxy_ah"), F.col("throughput_ah"))
     ).withColumn("internal_resistance_ohm", proxy_resistance(cycles))
+    if not fill_gaps:
+        return out
     if fill_resistance is None:
         fill_resistance = out.agg(F.median("internal_resistance_ohm").alias("m")).first()["m"]
     if fill_resistance is None:
