@@ -69,15 +69,13 @@ def cycle_segments(parsed: DataFrame) -> DataFrame:
     segments = parsed.groupBy("source_file", "cycle_start_time").agg(
         F.min("experiment_time_s").alias("first_time"), F.count(F.lit(1)).alias("rows")
     )
-    order = Window.partitionBy("source_file").orderBy(
+    # NULL start times form their own partition of the window and are all numbered 0.
+    order = Window.partitionBy("source_file", F.col("cycle_start_time").isNull()).orderBy(
         F.col("first_time").asc_nulls_last(), F.col("cycle_start_time").asc()
     )
-    numbered = segments.where(F.col("cycle_start_time").isNotNull()).withColumn(
-        "cycle_id", F.row_number().over(order).cast("long")
-    )
-    unstarted = segments.where(F.col("cycle_start_time").isNull()).withColumn("cycle_id", F.lit(0).cast("long"))
-    return numbered.unionByName(unstarted).select(
-        "source_file", "cycle_start_time", "cycle_id", "first_time", "rows"
+    number = F.when(F.col("cycle_start_time").isNull(), F.lit(0)).otherwise(F.row_number().over(order))
+    return segments.select(
+        "source_file", "cycle_start_time", number.cast("long").alias("cycle_id"), "first_time", "rows"
     )
 
 
@@ -96,8 +94,10 @@ def number_samples(parsed: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_SEC
         F.col("experiment_time_s").asc_nulls_last(), *_tie_break(parsed)
     )
     ranked = with_bucket.withColumn("_pos", F.row_number().over(in_bucket))
-    # Bucket sizes come from the ranked rows, so both branches share one shuffle.
-    sizes = ranked.groupBy("source_file", "_bucket").agg(F.max("_pos").alias("_n"))
+    # Bucket sizes need only two columns of the input and combine before the shuffle.
+    sizes = parsed.select("source_file", bucket.alias("_bucket")).groupBy("source_file", "_bucket").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     before = Window.partitionBy("source_file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (
@@ -116,13 +116,13 @@ def ingest_csv(
     """Raw CSV lines to samples in the 25-column schema; repeated lines stay."""
     parsed = parse_telemetry(rows)
     segments = cycle_segments(parsed).select("source_file", "cycle_start_time", "cycle_id", "first_time")
-    joined = parsed.join(
+    indexed = number_samples(parsed, bucket_seconds)
+    numbered = indexed.join(
         segments,
-        (parsed["source_file"] == segments["source_file"])
-        & parsed["cycle_start_time"].eqNullSafe(segments["cycle_start_time"]),
+        (indexed["source_file"] == segments["source_file"])
+        & indexed["cycle_start_time"].eqNullSafe(segments["cycle_start_time"]),
         "inner",
-    ).select(parsed["*"], segments["cycle_id"], segments["first_time"])
-    numbered = number_samples(joined, bucket_seconds)
+    ).select(indexed["*"], segments["cycle_id"], segments["first_time"])
     mission = F.col("mission_type_code")
     mission_label = F.when(mission == 0, F.lit(MISSION_LABELS[0])).when(mission == 1, F.lit(MISSION_LABELS[1]))
     sample_time = F.col("experiment_time_s") - F.col("first_time")

@@ -32,7 +32,7 @@ from fleet_health.sources import telemetry as tel
 
 def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None, glob: str | None = None) -> DataFrame:
     """Parquet files of ``path`` (a folder) as they arrive; ``glob`` keeps only matching file names."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
