@@ -113,8 +113,11 @@ def step_cycle_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def charge_integrals(spark: SparkSession, folder: str) -> DataFrame:
     """Per cycle throughput, net charge and discharge capacity of the raw CSV readings."""
-    out = cyc.charge_integrals(csv_samples(spark, folder), ["asset_id", "cycle_id"])
-    return out.withColumnRenamed("discharge_capacity_proxy_ah", "discharge_capacity_ah")
+    out = cyc.charge_integrals(csv_samples(spark, folder))
+    return out.select(
+        "asset_id", "cycle_id", "throughput_ah", "net_current_ah",
+        out["discharge_capacity_proxy_ah"].alias("discharge_capacity_ah"),
+    )
 
 
 def cycle_bounds(spark: SparkSession, folder: str) -> DataFrame:
