@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_health.functions.columns import clip, round_half_even
+from fleet_health.operators.quantiles import exact_quantile
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def degradation_proxies(
     if not fill_gaps:
         return out
     if fill_resistance is None:
-        fill_resistance = out.agg(F.median("internal_resistance_ohm").alias("m")).first()["m"]
+        fill_resistance = exact_quantile(out, "internal_resistance_ohm", 0.5)
     if fill_resistance is None:
         return out
     return out.withColumn(

@@ -1,7 +1,8 @@
 """Scores and alerts: normalization, quantile thresholds, imputation and feature signals.
 
-Fleet-wide statistics (minimum, maximum, quantiles, medians) are single
-aggregates.  Each is fitted once into a small frozen record, the way an MLlib
+Fleet-wide statistics (minimum, maximum, quantiles, medians) are fitted by
+aggregates whose buffers stay bounded (exact quantiles narrow a histogram, see
+``quantiles``).  Each is fitted once into a small frozen record, the way an MLlib
 model holds its fitted values, and applied as literals, so scoring a table is
 a plain projection with no join.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_health.functions.columns import clip, round_half_even
+from fleet_health.operators.quantiles import exact_medians, exact_quantile
 from fleet_health.schemas import MODEL_FEATURES
 
 INSPECT = "inspect soon"
@@ -63,10 +65,8 @@ def normalize_scores(frame: DataFrame, raw_column: str = "raw_score", score_rang
 def fit_quantile(frame: DataFrame, column: str, q: float, approx_accuracy: int | None = None) -> float | None:
     """Quantile of the non-NULL values: exact with linear interpolation, or approximate."""
     if approx_accuracy:
-        expr = F.percentile_approx(column, q, approx_accuracy)
-    else:
-        expr = F.percentile(column, F.lit(q))
-    return frame.agg(expr.alias("q")).first()["q"]
+        return frame.agg(F.percentile_approx(column, q, approx_accuracy).alias("q")).first()["q"]
+    return exact_quantile(frame, column, q)
 
 
 def alert_columns(score: Column, threshold: float | None) -> dict[str, Column]:
@@ -99,10 +99,9 @@ def feature_columns(frame: DataFrame, features: list[str] = MODEL_FEATURES) -> D
 def fit_feature_fill(frame: DataFrame, features: list[str] = MODEL_FEATURES) -> FeatureFill:
     """Exact median of each feature's non-NULL values (0 when all are NULL)."""
     typed = feature_columns(frame, features)
-    aggs = [F.median(f).alias(f"m_{i}") for i, f in enumerate(features)]
-    aggs += [F.count_if(F.col(f).isNull()).alias(f"n_{i}") for i, f in enumerate(features)]
-    row = typed.agg(*aggs).first()
-    values = {f: float(row[f"m_{i}"]) if row[f"m_{i}"] is not None else 0.0 for i, f in enumerate(features)}
+    medians = exact_medians(typed, features)
+    row = typed.agg(*[F.count_if(F.col(f).isNull()).alias(f"n_{i}") for i, f in enumerate(features)]).first()
+    values = {f: float(m) if m is not None else 0.0 for f, m in zip(features, medians)}
     filled = {f: int(row[f"n_{i}"]) for i, f in enumerate(features)}
     return FeatureFill(tuple(features), values, filled)
 

@@ -75,9 +75,10 @@ def rul_band(conformed: DataFrame, confidence: float | None = None, mae: float |
 
 def alert_threshold_frame(timeline: DataFrame, q: float = ALERT_QUANTILE) -> DataFrame:
     """The threshold a timeline was scored with: lowest alerted score, else its q quantile."""
+    quantile = fit_quantile(timeline, "anomaly_score", q)
     stats = timeline.agg(
         F.min(F.when(F.col("predicted_alert"), F.col("anomaly_score"))).alias("alerted"),
-        F.percentile(F.col("anomaly_score"), F.lit(q)).alias("quantile"),
+        F.lit(quantile).cast("double").alias("quantile"),
     )
     return stats.select(
         round_half_even(F.coalesce(F.col("alerted"), F.col("quantile")), 3).alias("threshold"),
