@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleet_health.functions.columns import clip, clip_or_zero, round_half_even, status_label
 from fleet_health.operators.degradation import FadeRule, HealthRule, fade_rate_rul, health_index
+from fleet_health.operators.ranking import with_position
 from fleet_health.operators.scoring import ALERT_QUANTILE, INSPECT, MONITOR, fit_quantile
 
 INSPECT_LABEL = "Inspect soon"
@@ -266,12 +267,8 @@ def priority_queue(priority: DataFrame, row_count: int = QUEUE_SIZE) -> DataFram
 
 
 def ranked_assets(priority: DataFrame) -> DataFrame:
-    """Every asset with its position in the full priority order.
-
-    One row per asset is ranked in a single ordered window; the input is already
-    reduced to the asset count, which bounds that sort.
-    """
-    return priority.withColumn("rank", F.row_number().over(Window.orderBy(*priority_order())).cast("int"))
+    """Every asset with its position in the full priority order (a distributed sort)."""
+    return with_position(priority, priority_order(), "rank")
 
 
 def risk_drivers(priority: DataFrame, weights: PriorityWeights = DEFAULT_WEIGHTS) -> DataFrame:
