@@ -11,18 +11,20 @@ loses nor double counts input:
   partitioned by batch id (a replayed batch replaces its own partition) and
   keeps per-file partial counts the same way.
 * ``cycle_incident_stream`` lands raw lines per batch, then recomputes the
-  cycles and incidents of the files the batch touched from all landed lines
-  and overwrites just those assets' partitions (an upsert by asset).  Late
-  lines therefore still count, and cycles of other assets are never touched.
+  cycles and incidents of the asset buckets the batch touched from all landed
+  lines and overwrites just those bucket partitions (an upsert by asset
+  bucket).  Late lines therefore still count, and other buckets are never
+  touched.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_health.functions.columns import file_stem
 from fleet_health.operators import cycles as cyc
 from fleet_health.operators import detection as det
 from fleet_health.schemas import TELEMETRY_ROWS, TIMELINE
@@ -101,37 +103,61 @@ def sample_ingest_stream(
 # ---------------------------------------------------------------- incidents
 
 
+ASSET_BUCKETS = 64
+
+
+def asset_bucket(asset: Column, buckets: int = ASSET_BUCKETS) -> Column:
+    """Hash bucket of an asset; the upsert replaces whole buckets."""
+    return F.pmod(F.xxhash64(asset), F.lit(buckets)).cast("int")
+
+
 def cycle_incident_stream(
-    spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = 1, glob: str | None = None
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    files_per_batch: int | None = 1,
+    glob: str | None = None,
+    buckets: int = ASSET_BUCKETS,
 ) -> DataFrame:
-    """Cycle features and incident windows kept current as telemetry arrives (upsert by asset)."""
+    """Cycle features and incident windows kept current as telemetry arrives (upsert by asset bucket).
+
+    Both tables are partitioned by a fixed number of asset hash buckets, so the
+    folder count does not grow with the fleet.  A micro-batch lands its lines,
+    recomputes every asset of the buckets it touched from all landed lines, and
+    replaces just those buckets (dynamic partition overwrite, one file each).
+    """
     lines = _stream(spark, source, TELEMETRY_ROWS, files_per_batch, glob)
     landing = os.path.join(out_dir, "_landing")
     incidents_table = os.path.join(out_dir, "incidents")
     cycles_table = os.path.join(out_dir, "cycles")
 
+    def replace_buckets(frame: DataFrame, path: str) -> None:
+        frame.repartition("asset_bucket").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("asset_bucket").parquet(path)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(landing, f"batch_id={batch_id}"))
-        touched = batch.select("source_file").distinct()
-        history = spark.read.schema(TELEMETRY_ROWS).parquet(landing).join(touched, "source_file", "left_semi")
-        cycles = cyc.cycle_features(tel.ingest_csv(history), with_bounds=True).checkpoint()
-        windows = det.incident_windows_with_bounds(cycles)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            cycles.write.mode("overwrite").partitionBy("asset_id").parquet(cycles_table)
-            windows.select("asset_id", "cycle_id", "window_id", "incident_types", "severity_score").write.mode(
-                "overwrite"
-            ).partitionBy("asset_id").parquet(incidents_table)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        of_line = asset_bucket(file_stem(F.col("source_file")), buckets)
+        touched = batch.select(of_line.alias("asset_bucket")).distinct()
+        landed = spark.read.schema(TELEMETRY_ROWS).parquet(landing)
+        history = landed.join(touched, of_line == touched["asset_bucket"], "left_semi")
+        cycles = cyc.cycle_features(tel.ingest_csv(history), with_bounds=True)
+        cycles = cycles.withColumn("asset_bucket", asset_bucket(F.col("asset_id"), buckets)).checkpoint()
+        windows = det.incident_windows_with_bounds(cycles.drop("asset_bucket"))
+        replace_buckets(cycles, cycles_table)
+        replace_buckets(
+            windows.select(
+                "asset_id", "cycle_id", "window_id", "incident_types", "severity_score",
+                asset_bucket(F.col("asset_id"), buckets).alias("asset_bucket"),
+            ),
+            incidents_table,
+        )
 
     _run(lines.writeStream.foreachBatch(upsert), os.path.join(out_dir, "_checkpoint"))
-    schema = "window_id string, cycle_id bigint, incident_types string, severity_score double, asset_id string"
+    schema = "asset_id string, cycle_id bigint, window_id string, incident_types string, severity_score double"
     if not os.path.exists(incidents_table) and "://" not in incidents_table:
-        return spark.createDataFrame([], schema).select(
-            "asset_id", "cycle_id", "window_id", "incident_types", "severity_score"
-        )
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(incidents_table).select(
         "asset_id", "cycle_id", "window_id", "incident_types", "severity_score"
     )

@@ -51,14 +51,18 @@ def test_sample_ingest_stream_matches_batch(spark, data_dir, folders):
     assert compare(got.toPandas(), batch.toPandas()) == []
 
 
-def test_cycle_incident_stream_counts_late_lines(spark, data_dir, folders):
+@pytest.mark.parametrize("buckets", [64, 2])
+def test_cycle_incident_stream_counts_late_lines(spark, data_dir, folders, buckets):
+    # With two buckets each batch shares buckets with assets it never saw, which must survive the upsert.
     src, out = folders
     rows = read_table(spark, os.path.join(data_dir, "sf0.001"), "telemetry_rows")
-    a, b = rows.randomSplit([0.7, 0.3], seed=9)
+    # The second batch brings late lines of a few files only.
+    late = (F.pmod(F.xxhash64("source_file"), F.lit(5)) == 0) & (F.rand(seed=9) < 0.5)
+    a, b = rows.where(~late), rows.where(late)
     a.write.parquet(os.path.join(src, "a"))
-    jobs.cycle_incident_stream(spark, src, out)
+    jobs.cycle_incident_stream(spark, src, out, buckets=buckets)
     b.write.parquet(os.path.join(src, "b"))
-    got = jobs.cycle_incident_stream(spark, src, out)
+    got = jobs.cycle_incident_stream(spark, src, out, buckets=buckets)
     batch = det.incident_windows_with_bounds(cyc.cycle_features(tel.ingest_csv(rows), with_bounds=True)).select(
         "asset_id", "cycle_id", "window_id", "incident_types", "severity_score")
     assert compare(got.toPandas(), batch.toPandas()) == []
