@@ -31,10 +31,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BINS = 4096
+DEFAULT_BINS = 1024
 DEFAULT_COLLECT_LIMIT = 50_000
 
 
@@ -163,7 +164,8 @@ def _narrow(typed: DataFrame, values: list[Column], targets: dict, bins: int, co
             typed.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
             .groupBy("t", "b")
             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect()
+            .toArrow()
+            .to_pylist()
         )
         per_target: dict[int, list] = {}
         for row in hist:
@@ -181,15 +183,18 @@ def _narrow(typed: DataFrame, values: list[Column], targets: dict, bins: int, co
 
 
 def _read_off(typed: DataFrame, values: list[Column], small: list[_Target]) -> None:
-    """Fetch the (bounded) values of each target's range and pick its rank."""
+    """Fetch the (bounded) values of each distinct target range through Arrow and pick the ranks."""
+    ranges = list(dict.fromkeys((t.column, t.low, t.high) for t in small))
     entries = [
-        F.when(values[t.column].between(F.lit(t.low), F.lit(t.high)),
-               F.struct(F.lit(j).alias("t"), values[t.column].alias("v")))
-        for j, t in enumerate(small)
+        F.when(values[c].between(F.lit(low), F.lit(high)), F.struct(F.lit(j).alias("t"), values[c].alias("v")))
+        for j, (c, low, high) in enumerate(ranges)
     ]
-    rows = typed.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull()))).collect()
-    found: dict[int, list[float]] = {}
-    for row in rows:
-        found.setdefault(row["t"], []).append(row["v"])
-    for j, t in enumerate(small):
-        t.value = sorted(found[j])[t.rank - t.below]
+    table = typed.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull()))).toArrow()
+    ids = table.column("t").to_numpy()
+    found = table.column("v").to_numpy()
+    order = np.lexsort((found, ids))
+    ids, found = ids[order], found[order]
+    starts = np.searchsorted(ids, np.arange(len(ranges)))
+    for t in small:
+        j = ranges.index((t.column, t.low, t.high))
+        t.value = float(found[starts[j] + t.rank - t.below])
