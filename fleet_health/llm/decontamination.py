@@ -1,8 +1,9 @@
 """Find benchmark items inside training documents.
 
-The test items form a BM25 inverted index.  Every passage of every document is a query against it: block-wise
-upper bounds rule out most of the index (as in block-max WAND), the remaining items are scored exactly, and
-all items above the threshold are retrieved.  A retrieved item counts as leaked when both its question and
+The test items form a BM25 inverted index.  Every passage of every document is a query against it.  As in
+block-max WAND, the lists of frequent terms stay closed until rarer terms make a hit possible, and upper
+bounds per block of items rule out most of the index; the remaining items are scored exactly, and all items
+above the threshold are retrieved.  A retrieved item counts as leaked when both its question and
 its answer are found in the passage.
 """
 
@@ -14,7 +15,6 @@ import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable
 
-import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ WORDS = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"[.!?:]\s+|\n")
 SHINGLE = 5
 BLOCK = 32
+ASIDE = 0.3
 LEAK = "array<struct<item_id:bigint,score:double,question:double,answer:double>>"
 
 
@@ -68,28 +69,31 @@ class ItemIndex:
             own = sum(impacts.values())
             for w, impact in impacts.items():
                 lists[w].append((number, impact / own))
-        self.n_blocks = len(items) // BLOCK + 1
-        self.bound: dict[str, float] = {}
-        self.blocks: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         self.postings: dict[tuple[str, int], list[tuple[int, float]]] = defaultdict(list)
         for w, postings in lists.items():
-            highest: dict[int, float] = {}
             for number, impact in postings:
-                highest[number // BLOCK] = max(impact, highest.get(number // BLOCK, 0.0))
                 self.postings[w, number // BLOCK].append((number, impact))
-            self.bound[w] = max(highest.values())
-            self.blocks[w] = (np.fromiter(highest, np.int64), np.fromiter(highest.values(), np.float64))
+        # The most frequent terms are set aside as long as no item gets more than ASIDE from them.
+        aside, self.terms = [0.0] * len(items), lists.keys()
+        self.bounds: dict[str, list[tuple[int, float]]] = {}
+        for w, postings in sorted(lists.items(), key=lambda t: (-len(t[1]), t[0])):
+            if all(aside[number] + impact <= ASIDE for number, impact in postings):
+                for number, impact in postings:
+                    aside[number] += impact
+            else:
+                blocks = sorted({number // BLOCK for number, _ in postings})
+                self.bounds[w] = [(block, max(impact for _, impact in self.postings[w, block])) for block in blocks]
 
     def search(self, passage: list[str], threshold: float) -> list[tuple[int, float]]:
-        """All items that score at least the threshold for a passage."""
-        terms = [w for w in set(passage) if w in self.bound]
-        if sum(map(self.bound.__getitem__, terms)) < threshold:
-            return []
-        at, most = zip(*map(self.blocks.__getitem__, terms), strict=True)
-        bounds = np.bincount(np.concatenate(at), np.concatenate(most), self.n_blocks)
+        """All items that score at least the threshold (above ``ASIDE``) for a passage."""
+        words = set(passage)
+        bounds: dict[int, float] = defaultdict(float)
+        for w in words & self.bounds.keys():
+            for block, most in self.bounds[w]:
+                bounds[block] += most
         scores: dict[int, float] = defaultdict(float)
-        for block in np.flatnonzero(bounds >= threshold).tolist():
-            for w in terms:
+        for block in [block for block, most in bounds.items() if most + ASIDE >= threshold]:
+            for w in words & self.terms:
                 for number, impact in self.postings.get((w, block), ()):
                     scores[number] += impact
         return [(number, score) for number, score in scores.items() if score >= threshold]
@@ -123,7 +127,7 @@ class ItemIndex:
 
 
 def leak_finder(
-    items: DataFrame, threshold: float = 0.5, overlap: float = 0.75, index_bytes: int = 32_000_000
+    items: DataFrame, threshold: float = 0.7, overlap: float = 0.75, index_bytes: int = 32_000_000
 ) -> Callable[[Column], Column]:
     """Index the test items (``item_id``, ``text``); the result turns a text column into its leaked items.
 
