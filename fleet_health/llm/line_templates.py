@@ -9,12 +9,18 @@ counted instead of documents, so that a document and its copies count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleet_health.llm.membership import keep_possible_matches, key_bitmap
 from fleet_health.llm.storage import stored
 
 
+def _generalised(word: Column) -> Column:
+    """The word, or a placeholder when it holds a digit."""
+    return F.when(word.rlike("[0-9]"), F.lit("<*>")).otherwise(word)
+
+
 def recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     depth: int = 3, least_words: int = 4, least_places: int = 10, least_fixed: float = 0.6,
@@ -24,23 +30,28 @@ def recurring_lines(
     Lines of fewer than ``least_words`` words are too short to count as templates.  ``least_fixed`` is the
     share of a template's words that must be fixed.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.split(F.coalesce(F.col(text_col), F.lit("")), "\n").alias("lines"))
-    hashed = F.transform("lines", lambda line: F.xxhash64(line))
-    lines = rows.withColumn("hashes", hashed).select("doc_id", "hashes", F.posexplode("lines").alias("line_no", "line"))
-    around = F.xxhash64(F.get("hashes", F.col("line_no") - 1), F.get("hashes", F.col("line_no") + 1))
-    words = F.filter(F.split(F.regexp_replace(F.col("line"), r"\S*[0-9]\S*", "<*>"), r"\s+"), lambda w: w != "")
-    lines = lines.select("doc_id", "line_no", around.alias("place"), words.alias("words")).where(F.size("words") >= least_words)
-    lines = lines.withColumn("branch", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
-
-    places = stored(lines.select("branch", "place").distinct(), "line-places")
-    busy = places.groupBy("branch").count().where(F.col("count") >= least_places).select("branch")
-    lines = stored(lines.join(stored(busy, "line-branches"), "branch"), "line-candidates")
-
-    tokens = lines.select("branch", "place", F.posexplode(F.transform("words", lambda w: F.xxhash64(w))).alias("at", "word"))
+    body = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
+    rows = docs.select(F.col(id_col).alias("doc_id"), body.alias("lines"))
+
+    def with_place(line: Column, at: Column) -> Column:
+        place = F.xxhash64(F.get("lines", at - 1), F.get("lines", at + 1))
+        return F.struct(at.alias("line_no"), place.alias("place"), F.split(line, " ", -1).alias("words"))
+
+    lines = rows.select("doc_id", F.explode(F.transform("lines", with_place)).alias("line")).select("doc_id", "line.*")
+    lines = lines.where(F.size("words") >= least_words)
+    lines = lines.withColumn("branch", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), _generalised)))
+
+    places = lines.select("branch", "place").distinct()
+    busy = stored(places.groupBy("branch").count().where(F.col("count") >= least_places).select("branch"), "line-branches")
+    lines = keep_possible_matches(lines, F.col("branch"), stored(key_bitmap(busy, "branch"), "line-branch-bits"))
+    lines = lines.withColumn("words", F.transform("words", lambda w: F.xxhash64(_generalised(w))))
+    lines = stored(lines.join(busy, "branch"), "line-candidates")
+
+    tokens = lines.select("branch", "place", F.posexplode("words").alias("at", "word"))
     fixed = tokens.distinct().groupBy("branch", "at", "word").count().where(F.col("count") >= least_places)
     tokens = lines.select(
         "doc_id", "line_no", "branch", "place", F.size("words").alias("n_words"),
-        F.posexplode(F.transform("words", lambda w: F.xxhash64(w))).alias("at", "word"),
+        F.posexplode("words").alias("at", "word"),
     )
     fixed = stored(fixed.select("branch", "at", "word", F.lit(True).alias("is_fixed")), "line-fields")
     kept = tokens.join(fixed, ["branch", "at", "word"])
