@@ -16,9 +16,9 @@ from fleet_health.llm.membership import keep_possible_matches, key_bitmap
 from fleet_health.llm.storage import stored
 
 
-def _generalised(word: Column) -> Column:
-    """The word, or a placeholder when it holds a digit."""
-    return F.when(word.rlike("[0-9]"), F.lit("<*>")).otherwise(word)
+def _is_variable(word: Column) -> Column:
+    """Words that hold a digit are fields, never part of a template."""
+    return word.rlike("[0-9]")
 
 
 def recurring_lines(
@@ -39,12 +39,12 @@ def recurring_lines(
 
     lines = rows.select("doc_id", F.explode(F.transform("lines", with_place)).alias("line")).select("doc_id", "line.*")
     lines = lines.where(F.size("words") >= least_words)
-    lines = lines.withColumn("branch", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), _generalised)))
+    lines = lines.withColumn("branch", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), lambda w: F.when(~_is_variable(w), w))))
 
     places = lines.select("branch", "place").distinct()
     busy = stored(places.groupBy("branch").count().where(F.col("count") >= least_places).select("branch"), "line-branches")
     lines = keep_possible_matches(lines, F.col("branch"), stored(key_bitmap(busy, "branch"), "line-branch-bits"))
-    lines = lines.withColumn("words", F.transform("words", lambda w: F.xxhash64(_generalised(w))))
+    lines = lines.withColumn("words", F.transform("words", lambda w: F.when(~_is_variable(w), F.xxhash64(w))))
     lines = stored(lines.join(busy, "branch"), "line-candidates")
 
     tokens = lines.select("branch", "place", F.posexplode("words").alias("at", "word"))

@@ -60,7 +60,8 @@ LABELLED = (
     (22, 0.2, 19, 0.1, 28, 0.0, 0, 0, 1), (16, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
     (3, 1.0, 2, 1.0, 3, 1.0, 0, 0, 0), (2, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0), (14, 0.9, 4, 1.0, 5, 0.8, 0, 0, 0),
     (25, 0.8, 30, 0.0, 6, 1.0, 0, 0, 0), (6, 0.0, 3, 1.0, 4, 0.0, 0, 0, 0), (5, 0.5, 45, 0.0, 0, 0.0, 0, 0, 0),
-    (40, 0.9, 12, 0.7, 33, 0.9, 0, 0, 0), (4, 0.0, 2, 0.5, 0, 0.0, 0, 0, 0),
+    (40, 0.9, 12, 0.7, 33, 0.9, 0, 0, 0), (4, 0.0, 2, 0.5, 0, 0.0, 0, 0, 0), (1, 1.0, 1, 1.0, 60, 0.0, 0, 0, 0),
+    (2, 1.0, 0, 0.0, 45, 0.1, 0, 0, 0), (1, 1.0, 50, 0.0, 0, 0.0, 0, 0, 0), (3, 1.0, 70, 0.0, 40, 0.0, 0, 0, 0),
 )
 
 

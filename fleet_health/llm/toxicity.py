@@ -48,9 +48,10 @@ def _training_features(docs: DataFrame, labels: DataFrame, most_documents: int)
     # A bounded number of labelled ids, so the join below can always broadcast them.
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
     words = F.regexp_extract_all(F.lower(F.col("text")), F.lit(r"\p{L}+"), F.lit(0))
-    docs = docs.join(F.broadcast(chosen), "doc_id").where("text is not null").select("toxic", words.alias("words"))
+    docs = docs.join(F.broadcast(chosen), "doc_id").where("text is not null").select("doc_id", "toxic", words.alias("words"))
     longest = F.slice(F.sort_array(F.transform(F.array_distinct("words"), lambda w: F.struct(F.length(w), w)), False), 1, 2)
-    docs = stored(docs.withColumn("seen", F.xxhash64(longest)).dropDuplicates(["seen"]).drop("seen"), "toxicity-sample")
+    first = docs.groupBy(F.xxhash64(longest)).agg(F.min_by(F.struct("toxic", "words"), "doc_id").alias("first"))
+    docs = stored(first.select("first.*"), "toxicity-sample")
     return docs.select("toxic", F.array_distinct("words").alias("features"), F.size("words").alias("n_words"))
 
 
@@ -76,7 +77,7 @@ def fit_toxicity(
     a1, a0 = F.col("y1") + share * prior, F.col("y0") + share * prior
 
     def log_odds(a: Column, rows: int) -> Column:
-        return F.log(a / (rows + prior - a))
+        return F.log(a / (rows + prior + 1 - a))
 
     bound = log_odds(a1, n[1]) - log_odds(a0, n[0]) - certainty * F.sqrt(1 / a1 + 1 / a0)
     kept = counted.where(F.col("y1") >= least_documents).select("feature", bound.alias("score"), "y0").where(F.col("score") > LEAST_SCORE).collect()
