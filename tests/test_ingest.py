@@ -14,7 +14,7 @@ from fleet_health.schemas import ARCHIVE_MEMBERS, STEP_RECORDS, TELEMETRY_ROWS
 from fleet_health.sources import steps as stp
 from fleet_health.sources import telemetry as tel
 
-CSV_MEMBER = "battery_alt_dataset/regular_alt_batteries/battery00.csv"
+CSV_MEMBER = "plant_7/line_b/cell_12.csv"
 
 
 def telemetry(spark, rows):
@@ -26,46 +26,46 @@ def telemetry(spark, rows):
 def csv_rows(spark):
     # start, time, mode, charger V, battery temperature, load V, current, mosfet, resistor, mission.
     # The last two lines have nine fields, so their final 1 sits in the resistor column.
-    a, b = "2022-07-19 11:10:00", "2022-07-20 11:10:00"
+    a, b = "2025-03-04 08:00:00", "2025-03-05 09:30:00"
     return telemetry(spark, [
-        (CSV_MEMBER, a, "0", "0", "8.34", "23.0", "", "", "", "", ""),
-        (CSV_MEMBER, a, "60", "-1", "8.10", "25.0", "3.90", "2.50", "", "", "0"),
-        (CSV_MEMBER, a, "120", "-1", "7.95", "41.0", "3.15", "4.20", "", "", "0"),
-        (CSV_MEMBER, b, "86400", "1", "8.25", "NAN", "", "", "", "1", None),
-        (CSV_MEMBER, b, "86460", "0", "8.20", "24.5", "", "", "", "1", None),
+        (CSV_MEMBER, a, "0", "0", "8.0", "21.5", "", "", "", "", ""),
+        (CSV_MEMBER, a, "30", "-1", "7.8", "27", "4.2", "1", "", "", "0"),
+        (CSV_MEMBER, a, "90", "-1", "7.6", "44.5", "2.9", "3", "", "", "0"),
+        (CSV_MEMBER, b, "91800", "1", "8.3", "NAN", "", "", "", "1", None),
+        (CSV_MEMBER, b, "91845", "0", "8.1", "22.5", "", "", "", "1", None),
     ])
 
 
 def test_csv_cycles_and_incident(spark, csv_rows):
-    samples = tel.ingest_csv(csv_rows, dataset_code="nasa_rr")
+    samples = tel.ingest_csv(csv_rows, dataset_code="site_csv")
     cycles = {r["cycle_id"]: r for r in cyc.cycle_features(samples).collect()}
     assert sorted(cycles) == [1, 2]
     first, second = cycles[1], cycles[2]
-    assert first["asset_id"] == "battery00" and first["asset_group"] == "regular_alt_batteries"
-    assert first["duration_s"] == 120
-    assert first["voltage_min_v"] == pytest.approx(3.15)
-    assert first["voltage_max_v"] == pytest.approx(8.34)
-    assert first["voltage_mean_v"] == pytest.approx(5.13)
-    assert first["throughput_ah"] == pytest.approx(276 / 3600)
-    assert first["discharge_capacity_proxy_ah"] == pytest.approx(201 / 3600)
+    assert first["asset_id"] == "cell_12" and first["asset_group"] == "line_b"
+    assert first["duration_s"] == 90
+    assert first["voltage_min_v"] == pytest.approx(2.9)
+    assert first["voltage_max_v"] == pytest.approx(8.0)
+    assert first["voltage_mean_v"] == pytest.approx((8.0 + 4.2 + 2.9) / 3)
+    assert first["throughput_ah"] == pytest.approx((15 + 120) / 3600)
+    assert first["discharge_capacity_proxy_ah"] == pytest.approx(120 / 3600)
     assert first["incident_sample_count"] == 1
     assert first["is_reference_cycle"] is True
     assert first["step_comment"] == "unknown mission"
-    assert second["duration_s"] == 60
-    assert second["temperature_max_c"] == pytest.approx(24.5)
+    assert second["duration_s"] == 45
+    assert second["temperature_max_c"] == pytest.approx(22.5)
     assert second["throughput_ah"] == 0 and second["discharge_capacity_proxy_ah"] == 0
     assert second["is_reference_cycle"] is False
     windows = det.incident_windows_with_bounds(cyc.cycle_features(samples, with_bounds=True)).collect()
     assert [(w["window_id"], w["incident_types"], w["severity_score"]) for w in windows] == [
-        ("battery00-1-1", "low_voltage,high_temperature", 2.0)
+        ("cell_12-1-1", "low_voltage,high_temperature", 2.0)
     ]
 
 
 def test_csv_sample_clock(spark, csv_rows):
     rows = tel.ingest_csv(csv_rows).orderBy("sample_index").collect()
     assert [r["sample_index"] for r in rows] == [1, 2, 3, 4, 5]
-    assert [r["sample_time_s"] for r in rows] == [0, 60, 120, 0, 60]
-    assert rows[1]["sample_timestamp"] == dt.datetime(2022, 7, 19, 11, 11, 0)
+    assert [r["sample_time_s"] for r in rows] == [0, 30, 90, 0, 45]
+    assert rows[1]["sample_timestamp"] == dt.datetime(2025, 3, 4, 8, 0, 30)
     assert rows[3]["temperature_c"] is None
     assert rows[3]["temperature_resistor_c"] == 1.0 and rows[3]["mission_type_code"] is None
     assert rows[0]["mode_code"] == 0 and rows[0]["step_type"] == "rest"
@@ -117,37 +117,37 @@ def step_records(spark, rows):
 
 
 def test_step_records(spark):
-    member = "walk_series/data/Matlab/RW9.mat"
+    member = "walk_series/data/Matlab/CELL3.mat"
     records = step_records(spark, [
-        (member, 0, "reference discharge", "D", "06-Jan-2014 13:36:43", [0.0, 60.0, 120.0], [0.0, 60.0, 120.0],
-         [4.2, 3.9, 3.1], [2.0, 2.0, 2.0], [24.0, 25.0, 41.0]),
-        (member, 1, "rest post reference discharge", "R", "06-Jan-2014 13:39:43", [0.0, 60.0], [180.0, 240.0],
-         [3.8, 3.85], [0.0, 0.0], [24.0, 24.0]),
-        (member, 1, "rest post reference discharge", "R", "06-Jan-2014 13:39:43", [0.0, 60.0], [180.0, 240.0],
-         [3.8, 3.85], [0.0, 0.0], [24.0, 24.0]),
+        (member, 0, "reference discharge", "D", "17-Sep-2016 05:06:07", [0.0, 50.0, 110.0], [0.0, 50.0, 110.0],
+         [4.1, 3.7, 2.8], [3.0, 3.0, 3.0], [22.0, 30.0, 45.0]),
+        (member, 1, "rest post reference discharge", "R", "17-Sep-2016 05:09:00", [0.0, 20.0], [173.0, 193.0],
+         [3.6, 3.7], [0.0, 0.0], [33.0, 29.0]),
+        (member, 1, "rest post reference discharge", "R", "17-Sep-2016 05:09:00", [0.0, 20.0], [173.0, 193.0],
+         [3.6, 3.7], [0.0, 0.0], [33.0, 29.0]),
         (member, 2, "  ", " x", "bad", [], [], [], [], []),
     ])
-    samples = stp.ingest_steps(records, dataset_code="nasa_rw1")
+    samples = stp.ingest_steps(records, dataset_code="site_steps")
     assert samples.count() == 5
     cycles = {r["cycle_id"]: r for r in cyc.cycle_features(samples).collect()}
     assert sorted(cycles) == [1, 2]
-    assert cycles[1]["discharge_capacity_proxy_ah"] == pytest.approx(240 / 3600)
+    assert cycles[1]["discharge_capacity_proxy_ah"] == pytest.approx(330 / 3600)
     assert cycles[1]["is_reference_cycle"] and cycles[2]["is_reference_cycle"]
-    assert cycles[1]["cycle_start_time"] == dt.datetime(2014, 1, 6, 13, 36, 43)
+    assert cycles[1]["cycle_start_time"] == dt.datetime(2016, 9, 17, 5, 6, 7)
     windows = det.incident_windows_with_bounds(cyc.cycle_features(samples, with_bounds=True)).collect()
-    assert len(windows) == 1 and windows[0]["window_id"] == "RW9-1-1"
+    assert len(windows) == 1 and windows[0]["window_id"] == "CELL3-1-1"
     assert "high_temperature" in windows[0]["incident_types"] and windows[0]["severity_score"] == 2.0
 
 
 def test_step_arrays_are_cut_to_the_shortest(spark):
     records = step_records(spark, [
-        ("a/data/Matlab/X.mat", 0, None, "c", "06-JAN-2014 13:36:43", [0.0, 1.0, 2.0], [0.0, 1.0],
+        ("a/data/Matlab/X.mat", 0, None, "c", "17-SEP-2016 05:06:07", [0.0, 1.0, 2.0], [0.0, 1.0],
          [4.0, 4.0, 4.0], [1.0, 1.0, 1.0], [20.0, 20.0, 20.0]),
     ])
     rows = stp.ingest_steps(records).collect()
     assert len(rows) == 2
     assert rows[0]["step_comment"] == "unknown step" and rows[0]["mode_code"] == 1
-    assert rows[0]["cycle_start_time"] == dt.datetime(2014, 1, 6, 13, 36, 43)
+    assert rows[0]["cycle_start_time"] == dt.datetime(2016, 9, 17, 5, 6, 7)
 
 
 def test_union_keeps_duplicates_and_empty_input_keeps_columns(spark, csv_rows):
@@ -163,11 +163,11 @@ def test_archive_selection_and_layout(spark):
     listing = spark.createDataFrame([
         ("z1.zip", "fleet/b.csv", 10, when), ("z1.zip", "fleet/a.csv", 10, when),
         ("z1.zip", "__MACOSX/fleet/._a.csv", 1, when), ("z1.zip", "readme.txt", 1, when),
-        ("z2.zip", "walk/data/Matlab/RW1.mat", 5, when), ("z3.zip", "notes.pdf", 5, when),
+        ("z2.zip", "walk/data/Matlab/CELL1.mat", 5, when), ("z3.zip", "notes.pdf", 5, when),
     ], ARCHIVE_MEMBERS)
     chosen = ing.select_archive_members(listing, max_assets=1).collect()
     assert {(r["archive_path"], r["member_name"]) for r in chosen} == {("z1.zip", "fleet/a.csv"),
-                                                                         ("z2.zip", "walk/data/Matlab/RW1.mat")}
+                                                                         ("z2.zip", "walk/data/Matlab/CELL1.mat")}
     layouts = {r["archive_path"]: (r["layout"], r["data_members"]) for r in ing.archive_layout(listing).collect()}
     assert layouts == {"z1.zip": ("csv", 2), "z2.zip": ("steps", 1), "z3.zip": ("unsupported", 0)}
     with pytest.raises(ing.UnsupportedArchiveError):

@@ -11,46 +11,48 @@ from fleet_health.operators.retrieval import RESULT_SCHEMA
 
 
 @pytest.fixture()
-def demo_incident(spark):
+def one_incident(spark):
     return incidents(spark, [{
-        "dataset_code": "d", "asset_id": "DEMO-06", "cycle_id": 24, "window_id": "DEMO-06-24-1",
-        "incident_types": "low_voltage,high_temperature", "duration_s": 240.0, "sample_count": 11,
-        "max_temperature_c": 42.5, "min_voltage_v": 3.08, "max_abs_current_a": 4.2, "severity_score": 4.0,
+        "dataset_code": "d", "asset_id": "pack_31", "cycle_id": 57, "window_id": "pack_31-57-1",
+        "incident_types": "low_voltage,high_temperature", "duration_s": 95.0, "sample_count": 17,
+        "max_temperature_c": 51.3, "min_voltage_v": 2.71, "max_abs_current_a": 3.3, "severity_score": 5.0,
     }])
 
 
 def neighbours(spark, distances):
     return spark.createDataFrame(
-        [("DEMO-06-24-1", i + 1, f"N{i}", "x", i, d) for i, d in enumerate(distances)], RESULT_SCHEMA
+        [("pack_31-57-1", i + 1, f"N{i}", "x", i, d) for i, d in enumerate(distances)], RESULT_SCHEMA
     )
 
 
-def test_report_fields(spark, demo_incident):
-    report = rep.incident_reports(demo_incident, neighbours(spark, [0.42])).first()
-    assert report["report_id"] == "DEMO-06-24-incident"
+def test_report_fields(spark, one_incident):
+    report = rep.incident_reports(one_incident, neighbours(spark, [0.6])).first()
+    assert report["report_id"] == "pack_31-57-incident"
     assert report["grounding_coverage"] == 1.0 and report["evidence_count"] == 5
     assert report["recommended_tests"] == ["reference_cycle", "low_voltage", "high_temperature"]
     assert report["caveat_count"] == 1 and report["similar_window_ids"] == ["N0"]
-    parts = rep.confidence_parts(F.array(F.lit(0.42)), F.lit(1.0), "processed")
-    raw = demo_incident.select((F.lit(0.25) + 0.35 + 0.25 * parts["similarity"] + 0.09).alias("c")).first()["c"]
-    assert raw == pytest.approx(0.905)
-    evidence = rep.incident_evidence(demo_incident).orderBy("position").collect()
+    parts = rep.confidence_parts(F.array(F.lit(0.6)), F.lit(1.0), "processed")
+    raw = one_incident.select((F.lit(0.25) + 0.35 + 0.25 * parts["similarity"] + 0.09).alias("c")).first()["c"]
+    assert raw == pytest.approx(0.89)
+    evidence = rep.incident_evidence(one_incident).orderBy("position").collect()
     assert [e["source_field"] for e in evidence] == ["min_voltage_v", "max_temperature_c", "max_abs_current_a",
                                                      "duration_s", "sample_count"]
-    assert "3.08" in evidence[0]["text"] and "240" in evidence[3]["text"]
+    assert "2.71" in evidence[0]["text"] and "95" in evidence[3]["text"]
 
 
-def test_published_confidence(spark, demo_incident):
-    out = rep.report_confidence(demo_incident, neighbours(spark, [2.2304, 3.1982, 3.7901])).first()
-    assert out["confidence_score"] == pytest.approx(0.69)
-    alone = rep.incident_reports(demo_incident, neighbours(spark, []), data_source="synthetic").first()
+def test_confidence_falls_with_mean_distance(spark, one_incident):
+    # Similarity is 1 - mean distance / 3, at least 0, and counts a quarter.
+    for distances, confidence in (([0.3, 0.9], 0.89), ([1.0, 2.0, 4.5], 0.73), ([5.0, 4.0, 9.0], 0.69)):
+        out = rep.report_confidence(one_incident, neighbours(spark, distances)).first()
+        assert out["confidence_score"] == pytest.approx(confidence, abs=0.0051)
+    alone = rep.incident_reports(one_incident, neighbours(spark, []), data_source="synthetic").first()
     assert alone["caveat_count"] == 3
 
 
-def test_labels(spark, demo_incident):
+def test_labels(spark, one_incident):
     tl = timeline(spark, [{"asset_id": "A", "cycle_id": 1, "status": s, "predicted_alert": False, "actual_alert": False,
                            "actual_rul_cycles": 0} for s in ["inspect_soon", "Monitor ", None]])
-    log = demo_incident.unionByName(demo_incident.withColumn("incident_types", F.lit("LOW_VOLTAGE, ,high_current,")))
+    log = one_incident.unionByName(one_incident.withColumn("incident_types", F.lit("LOW_VOLTAGE, ,high_current,")))
     labels = {(r["kind"], r["raw_value"]): r["label"] for r in rep.incident_labels(log, tl).collect()}
     assert labels[("types", "low_voltage,high_temperature")] == "Low Voltage, High Temperature"
     assert labels[("types", "LOW_VOLTAGE, ,high_current,")] == "Low Voltage, High Current"
