@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: A decimal number with an optional sign and exponent.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def round_half_even(col: Column, places: int) -> Column:
     """Round like NumPy: scale, round half to even on the binary value, scale back."""
     scale = float(10**places)
@@ -34,9 +38,13 @@ def nan_to_null(col: Column) -> Column:
 
 
 def parse_number(col: Column) -> Column:
-    """Text to double: trims blanks; NaN, empty and non-numeric text give NULL."""
-    value = F.trim(col).try_cast("double")
-    return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
+    """Text to double: trims blanks; NaN, infinity, empty and non-numeric text give NULL.
+
+    The form is checked first, because a plain cast also takes type suffixes such as ``1.5d``.
+    """
+    text = F.trim(col)
+    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

@@ -281,7 +281,7 @@ def risk_drivers(priority: DataFrame, weights: PriorityWeights = DEFAULT_WEIGHTS
     def driver(name: str, weight: float, value: Column, evidence: Column) -> Column:
         return F.struct(
             F.lit(name).alias("driver"),
-            round_half_even(F.lit(100.0 * weight) * value, 1).alias("contribution"),
+            round_half_even(F.lit(round(100.0 * weight, 6)) * value, 1).alias("contribution"),
             evidence.alias("evidence"),
         )
 

@@ -78,7 +78,7 @@ def run_metrics(
 
 def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """Order-independent content fingerprints of the delivered project tables."""
-    parts = [qa.table_fingerprint(read_table(spark, folder, name), name) for name in PROJECT_TABLES]
+    parts = [qa.table_fingerprint(spark.read.parquet(table_path(folder, name)), name) for name in PROJECT_TABLES]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -120,7 +120,7 @@ def lineage(spark: SparkSession, folder: str, names: list[str]) -> list[dict]:
     """Input lineage: path, rows, columns and content digest of each input table."""
     out = []
     for name in names:
-        fp = qa.table_fingerprint(read_table(spark, folder, name), name).first()
+        fp = qa.table_fingerprint(spark.read.parquet(table_path(folder, name)), name).first()
         out.append({"table": name, "path": table_path(folder, name), "rows": fp["row_count"],
                     "columns": fp["columns"], "digest": fp["digest"]})
     return out

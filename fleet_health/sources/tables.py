@@ -35,7 +35,8 @@ def require_rows(df: DataFrame, name: str) -> DataFrame:
 def read_required(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table that must exist and be non-empty."""
     path = table_path(folder, name)
-    if "://" not in path and not os.path.exists(path):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location):
         raise MissingInputError(f"input table {name} is missing at {path}")
     return require_rows(read_table(spark, folder, name), name)
 

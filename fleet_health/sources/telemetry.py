@@ -38,9 +38,12 @@ def parse_start_time(text: Column, fmt: str = CSV_START_FORMAT) -> Column:
     return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
+LONGEST_S = 3.2e10
+
+
 def seconds_after(start: Column, seconds: Column) -> Column:
-    """``start`` plus a fractional number of seconds (microsecond precision)."""
-    interval = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    """``start`` plus a fractional number of seconds (microsecond precision); NULL beyond a thousand years."""
+    interval = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.when(F.abs(seconds) < LONGEST_S, seconds).cast("decimal(18,6)"))
     return start + interval
 
 
@@ -138,7 +141,7 @@ def ingest_csv(
         F.col("cycle_id").alias("step_id"),
         F.coalesce(mission_label, F.lit("unknown mission")).alias("step_comment"),
         mode_label(F.col("mode_code")).alias("step_type"),
-        F.col("mode_code").cast("int").alias("mode_code"),
+        F.col("mode_code").try_cast("int").alias("mode_code"),
         F.col("sample_index"),
         sample_time.alias("sample_time_s"),
         F.col("experiment_time_s"),
@@ -150,7 +153,7 @@ def ingest_csv(
         F.col("voltage_load_v"),
         F.col("temperature_mosfet_c"),
         F.col("temperature_resistor_c"),
-        mission.cast("int").alias("mission_type_code"),
+        mission.try_cast("int").alias("mission_type_code"),
         mission_label.alias("mission_label"),
     )
     return out.select(*[F.col(f.name).cast(f.dataType) for f in SAMPLES.fields])
@@ -160,8 +163,7 @@ def parse_report(rows: DataFrame) -> DataFrame:
     """Per file: lines, repeated lines, unparseable start times, bad number fields, missing modes."""
     bad_numbers = F.lit(0)
     for raw, _ in RAW_NUMBER_FIELDS:
-        value = F.trim(F.col(raw)).try_cast("double")
-        bad = F.col(raw).isNotNull() & (value.isNull() | F.isnan(value))
+        bad = F.col(raw).isNotNull() & parse_number(F.col(raw)).isNull()
         bad_numbers = bad_numbers + bad.cast("int")
     per_line = rows.groupBy(*rows.columns).agg(
         F.count(F.lit(1)).alias("n"),

@@ -11,10 +11,10 @@ loses nor double counts input:
   partitioned by batch id (a replayed batch replaces its own partition) and
   keeps per-file partial counts the same way.
 * ``cycle_incident_stream`` lands raw lines per batch, then recomputes the
-  cycles and incidents of the asset buckets the batch touched from all landed
-  lines and overwrites just those bucket partitions (an upsert by asset
-  bucket).  Late lines therefore still count, and other buckets are never
-  touched.
+  cycles and incidents of the asset buckets the batch touched from these
+  buckets' landed lines and overwrites just those bucket partitions (an upsert
+  by asset bucket).  Late lines therefore still count, an incident that they
+  clear disappears, and other buckets are neither read nor touched.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fleet_health.functions.columns import file_stem
 from fleet_health.operators import cycles as cyc
@@ -30,13 +31,12 @@ from fleet_health.operators import detection as det
 from fleet_health.schemas import TELEMETRY_ROWS, TIMELINE
 from fleet_health.session import work_folder
 from fleet_health.sources import telemetry as tel
+from fleet_health.sources.tables import table_path
 
 
-def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None, glob: str | None = None) -> DataFrame:
-    """Parquet files of ``path`` (a folder) as they arrive; ``glob`` keeps only matching file names."""
+def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
+    """The Parquet files of ``path``, one file or a folder of part files, as they arrive."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -53,10 +53,10 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def alert_coverage_stream(
-    spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = 1, glob: str | None = None
+    spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = 16
 ) -> DataFrame:
     """Per-asset predicted, observed and joint alert counts, kept current as scored cycles arrive."""
-    rows = _stream(spark, source, TIMELINE, files_per_batch, glob)
+    rows = _stream(spark, source, TIMELINE, files_per_batch)
     counts = rows.groupBy("asset_id").agg(
         F.count_if(F.col("predicted_alert")).alias("predicted"),
         F.count_if(F.col("actual_alert")).alias("observed"),
@@ -76,10 +76,10 @@ def alert_coverage_stream(
 
 
 def sample_ingest_stream(
-    spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = 1, glob: str | None = None
+    spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = 16
 ) -> DataFrame:
     """Parse telemetry lines as they arrive; per file: rows, distinct start times, rows without one."""
-    lines = _stream(spark, source, TELEMETRY_ROWS, files_per_batch, glob)
+    lines = _stream(spark, source, TELEMETRY_ROWS, files_per_batch)
     samples_table = os.path.join(out_dir, "samples")
     partials = os.path.join(out_dir, "_partials")
 
@@ -115,8 +115,7 @@ def cycle_incident_stream(
     spark: SparkSession,
     source: str,
     out_dir: str,
-    files_per_batch: int | None = 1,
-    glob: str | None = None,
+    files_per_batch: int | None = 16,
     buckets: int = ASSET_BUCKETS,
 ) -> DataFrame:
     """Cycle features and incident windows kept current as telemetry arrives (upsert by asset bucket).
@@ -126,31 +125,38 @@ def cycle_incident_stream(
     recomputes every asset of the buckets it touched from all landed lines, and
     replaces just those buckets (dynamic partition overwrite, one file each).
     """
-    lines = _stream(spark, source, TELEMETRY_ROWS, files_per_batch, glob)
+    lines = _stream(spark, source, TELEMETRY_ROWS, files_per_batch)
     landing = os.path.join(out_dir, "_landing")
     incidents_table = os.path.join(out_dir, "incidents")
     cycles_table = os.path.join(out_dir, "cycles")
 
-    def replace_buckets(frame: DataFrame, path: str) -> None:
-        frame.repartition("asset_bucket").write.mode("overwrite").option(
+    def replace_buckets(frame: DataFrame, touched: list[int], path: str) -> None:
+        # An empty row per bucket makes the write replace buckets that have nothing left.
+        cleared = spark.createDataFrame([(b,) for b in touched], "asset_bucket int")
+        frame.unionByName(cleared, allowMissingColumns=True).repartition("asset_bucket").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("asset_bucket").parquet(path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(landing, f"batch_id={batch_id}"))
+        landed_here = os.path.join(landing, f"batch_id={batch_id}")
         of_line = asset_bucket(file_stem(F.col("source_file")), buckets)
-        touched = batch.select(of_line.alias("asset_bucket")).distinct()
-        landed = spark.read.schema(TELEMETRY_ROWS).parquet(landing)
-        history = landed.join(touched, of_line == touched["asset_bucket"], "left_semi")
+        batch.withColumn("asset_bucket", of_line).repartition("asset_bucket").write.mode("overwrite").partitionBy(
+            "asset_bucket"
+        ).parquet(landed_here)
+        # At most one number per bucket.
+        touched = [r[0] for r in spark.read.parquet(landed_here).select("asset_bucket").distinct().collect()]
+        landed = spark.read.schema(StructType([*TELEMETRY_ROWS.fields, StructField("asset_bucket", IntegerType())]))
+        history = landed.parquet(landing).where(F.col("asset_bucket").isin(touched)).select(*TELEMETRY_ROWS.fieldNames())
         cycles = cyc.cycle_features(tel.ingest_csv(history), with_bounds=True)
         cycles = cycles.withColumn("asset_bucket", asset_bucket(F.col("asset_id"), buckets)).checkpoint()
         windows = det.incident_windows_with_bounds(cycles.drop("asset_bucket"))
-        replace_buckets(cycles, cycles_table)
+        replace_buckets(cycles, touched, cycles_table)
         replace_buckets(
             windows.select(
                 "asset_id", "cycle_id", "window_id", "incident_types", "severity_score",
                 asset_bucket(F.col("asset_id"), buckets).alias("asset_bucket"),
             ),
+            touched,
             incidents_table,
         )
 
@@ -158,7 +164,7 @@ def cycle_incident_stream(
     schema = "asset_id string, cycle_id bigint, window_id string, incident_types string, severity_score double"
     if not os.path.exists(incidents_table) and "://" not in incidents_table:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(incidents_table).select(
+    return spark.read.parquet(incidents_table).where("asset_id is not null").select(
         "asset_id", "cycle_id", "window_id", "incident_types", "severity_score"
     )
 
@@ -169,19 +175,19 @@ def cycle_incident_stream(
 def stream_alert_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Alert coverage of the saved timeline, computed by a restartable stream."""
     return alert_coverage_stream(
-        spark, folder, work_folder(spark, "stream-alert-coverage"), glob="fleet_timeline*.parquet"
+        spark, table_path(folder, "fleet_timeline"), work_folder(spark, "stream-alert-coverage")
     )
 
 
 def stream_sample_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file ingest counts of the telemetry, computed by a restartable stream."""
     return sample_ingest_stream(
-        spark, folder, work_folder(spark, "stream-sample-ingest"), glob="telemetry_rows*.parquet"
+        spark, table_path(folder, "telemetry_rows"), work_folder(spark, "stream-sample-ingest")
     )
 
 
 def stream_cycle_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Incident windows of the telemetry, kept current by a restartable stream."""
     return cycle_incident_stream(
-        spark, folder, work_folder(spark, "stream-cycle-incidents"), glob="telemetry_rows*.parquet"
+        spark, table_path(folder, "telemetry_rows"), work_folder(spark, "stream-cycle-incidents")
     )

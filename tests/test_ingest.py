@@ -180,3 +180,13 @@ def test_parse_report_counts(spark, csv_rows):
     assert report["bad_numbers"] > 0 and report["bad_start"] == 0
     assert tel.quarantine_lines(csv_rows).count() == 0
     assert csv_rows.select(F.col("source_file")).distinct().count() == 1
+
+
+def test_extreme_and_suffixed_numbers_do_not_stop_the_job(spark):
+    start = "2025-03-04 08:00:00"
+    values = ["1.5d", "7f", "inf", "1e20", "1e999", "0x10", " -1.5e0 ", ".5"]
+    rows = telemetry(spark, [("f/r/u.csv", start, v, v, v, v) for v in values])
+    out = tel.ingest_csv(rows).collect()
+    assert len(out) == len(values)
+    assert sorted(r["temperature_c"] for r in out if r["temperature_c"] is not None) == [-1.5, 0.5, 1e20]
+    assert tel.parse_report(rows).first()["bad_numbers"] > 0

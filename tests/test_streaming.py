@@ -70,3 +70,30 @@ def test_cycle_incident_stream_counts_late_lines(spark, data_dir, folders, bucke
 
 def test_schemas_are_declared():
     assert TELEMETRY_ROWS.fieldNames()[0] == "source_file" and TIMELINE.fieldNames()[0] == "asset_id"
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_folder_streams_read_tables_of_one_or_many_files(spark, data_dir, tmp_path, parts):
+    small = os.path.join(data_dir, "sf0.001")
+    for name in ("fleet_timeline", "telemetry_rows"):
+        read_table(spark, small, name).repartition(parts).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.stream_alert_coverage, jobs.stream_sample_ingest, jobs.stream_cycle_incidents):
+        found, expected = job(spark, str(tmp_path)).toPandas(), job(spark, small).toPandas()
+        assert len(expected) and compare(found, expected) == []
+
+
+def test_late_lines_clear_the_only_incident(spark, folders):
+    src, out = folders
+
+    def lines(temperatures):
+        return spark.createDataFrame(
+            [("s/r/u.csv", f"2025-02-{day:02d} 00:00:00", str(86400 * day + at), "-1", "8", str(t), "3.9", "1", None, None, None)
+             for day, at, t in temperatures], TELEMETRY_ROWS)
+
+    # The last cycle is warmer than all before it, until late lines show that those were as warm.
+    known = lines([(day, at, 20 + day % 2) for day in range(1, 12) for at in (0, 60)] + [(12, 0, 39), (12, 60, 39)])
+    late = lines([(day, 120, 39) for day in range(1, 12)])
+    known.write.parquet(os.path.join(src, "a"))
+    assert [r.window_id for r in jobs.cycle_incident_stream(spark, src, out).collect()] == ["u-12-1"]
+    late.write.parquet(os.path.join(src, "b"))
+    assert jobs.cycle_incident_stream(spark, src, out).collect() == []
