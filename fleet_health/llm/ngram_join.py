@@ -22,7 +22,7 @@ from itertools import combinations
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleet_health.llm.components import connected_components
@@ -144,17 +144,31 @@ def _small_set_links(sets: DataFrame, boundary: int) -> DataFrame:
     return linked.select(F.col("set_key").alias("a"), F.col("centre.set_key").alias("b"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _least_meetings() -> Column:
+    """In how many lists similar sets of ``n_a`` and ``n_b`` elements meet at least.
+
+    A set has few elements that its partner lacks; all others that it lists are shared, and the rarest of
+    the shared ones are listed by both.
+    """
+    shared = F.ceil((F.col("n_a") + F.col("n_b")) * SIMILAR / (100 + SIMILAR))
+
+    def listed_and_shared(n: Column) -> Column:
+        return shared - F.ceil(n * SIMILAR / 100) + 1 + F.floor(n / PER_MEETING)
+
+    return F.least(listed_and_shared(F.col("n_a")), listed_and_shared(F.col("n_b")))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, all_lists: bool) -> DataFrame:
     """The pairs (a, b) of set keys that really are similar, compared on the texts of one document each.
 
-    ``pairs`` has a row for every list in which the two meet.
+    ``pairs`` has a row for every list in which the two meet, or for some of them without ``all_lists``.
     """
     smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    fits = (100 * smaller >= SIMILAR * larger) & (F.col("meetings") > F.floor(smaller / PER_MEETING))
+    fits = (100 * smaller >= SIMILAR * larger) & (F.col("meetings") >= (_least_meetings() if all_lists else 1 + F.floor(smaller / PER_MEETING)))
     side = {s: sets.select(F.col("set_key").alias(s), F.col("first_id").alias(f"id_{s}"), F.col("n").alias(f"n_{s}")) for s in "ab"}
     pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("meetings"))
     pairs = stored(pairs.join(side["a"], "a").join(side["b"], "b").where(fits), "similar-candidates")
-    ids = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id"))
+    ids = pairs.select(F.col("id_a").alias("id")).union(pairs.select("id_b")).distinct()
     texts = keep_possible_matches(docs, F.col("doc_id"), stored(key_bitmap(ids, "id"), "similar-texts"))
     last: dict[str, np.ndarray] = {}
 
@@ -217,7 +231,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lists = entries.groupBy("run").agg(F.min("set_key").alias("centre"), F.max("set_key").alias("other")).where("centre <> other")
     shared = stored(entries.join(lists.select("run", "centre"), "run").distinct(), "shared-runs")
     to_centre = shared.where("set_key <> centre").select(F.col("set_key").alias("a"), F.col("centre").alias("b"))
-    links = stored(links.unionByName(_similar(to_centre, sets, docs)), "links")
+    links = stored(links.unionByName(_similar(to_centre, sets, docs, all_lists=False)), "links")
     roots = connected_components(links)
 
     # What is left to compare: members of a list that are still in different components.
@@ -229,7 +243,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     others = members.select("run", F.col("set_key").alias("b"), F.col("root").alias("root_b"), (F.col("root") == F.col("main")).alias("in_main"))
     met = outside.join(others, "run").where("root_a <> root_b and (in_main or a > b)")
     pair = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
-    roots = stored(connected_components(links.unionByName(_similar(met.select(*pair), sets, docs))), "components")
+    roots = stored(connected_components(links.unionByName(_similar(met.select(*pair), sets, docs, all_lists=True))), "components")
 
     labelled = profiles.select("doc_id", "n", F.when(F.col("n") > 0, F.col("set_key")).alias("set_key"))
     labelled = labelled.join(roots, F.col("set_key") == F.col("node"), "left").select("doc_id", "n", F.coalesce("root", "set_key").alias("root"))
