@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleet_health.operators import reports as rep
 from fleet_health.operators import retrieval as ret
+from fleet_health.plans.runs import metrics_document
 from fleet_health.session import work_folder
 from fleet_health.sources.tables import read_table
 
@@ -24,10 +25,11 @@ def incident_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def case_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The standardized index; it is written with its fill values, means and scales."""
+    """The standardized index as saved, with its fill values, means and scales beside it."""
     index, stats = ret.case_index(incidents(spark, folder))
-    save_case_index(spark, index, stats, os.path.join(work_folder(spark, "case-index"), "case_index"))
-    return index.select(*INDEX_COLUMNS)
+    path = os.path.join(work_folder(spark, "case-index"), "case_index")
+    save_case_index(spark, index, stats, path)
+    return load_case_index(spark, path)[0]
 
 
 def save_case_index(spark: SparkSession, index: DataFrame, stats: ret.CaseIndexStats, path: str) -> None:
@@ -108,8 +110,9 @@ def incident_reports(spark: SparkSession, folder: str, data_source: str = rep.PR
 
 
 def incident_briefs(spark: SparkSession, folder: str) -> DataFrame:
-    """A Markdown brief per incident report."""
-    return rep.incident_briefs(reports_frame(spark, folder))
+    """A Markdown brief per incident report, with the metrics of the saved timeline's run."""
+    metrics = metrics_document(read_table(spark, folder, "fleet_timeline"), incidents(spark, folder))
+    return rep.incident_briefs(reports_frame(spark, folder), metrics)
 
 
 def incident_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,6 +76,33 @@ def run_metrics(
     return metrics_frame(spark, doc)
 
 
+def holdout_metrics(spark: SparkSession, folder: str, n_folds: int | None = 5) -> DataFrame:
+    """How the models do on assets they never saw: one row per score threshold, and one for the alerts as predicted.
+
+    Run metrics repeat on every row.  Metrics, counts and the error of every asset are also written as an
+    evaluation report.
+    """
+    holdout = mdl.holdout_predictions(trn.labelled_cycles(spark, folder), n_folds).checkpoint()
+    incidents = read_table(spark, folder, "incident_log").dropDuplicates()
+    mode = holdout.select("evaluation_mode").first()["evaluation_mode"]
+    doc = metrics_document(holdout, incidents, evaluation_mode=mode)
+    as_predicted = ev.confusion_matrix(holdout).withColumn("threshold", F.lit(None).cast("double"))
+    counts = ev.threshold_counts(holdout).unionByName(as_predicted)
+    result = counts.select(
+        "threshold", "tp", "fp", "tn", "fn", *ev.rounded_rates(),
+        F.lit(mode).alias("evaluation_mode"),
+        *[F.lit(doc[name]).cast("long").alias(name) for name in ("asset_count", "cycle_count")],
+        (F.col("tp") + F.col("fn")).alias("observed"),
+        F.lit(doc["incident_count"]).cast("long").alias("incident_count"),
+        *[F.lit(doc[name]).alias(name) for name in ("grounding", "mae", "lead_time")],
+    ).checkpoint()
+    report = os.path.join(work_folder(spark, "holdout-metrics"), "evaluation_report")
+    curve = [row.asDict() for row in result.select("threshold", "tp", "fp", "tn", "fn").collect()]
+    bnd.write_document(spark, os.path.join(report, "metrics.json"), {"metrics": doc, "thresholds": curve})
+    ev.asset_errors(holdout).write.parquet(os.path.join(report, "asset_errors"))
+    return result
+
+
 def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """Order-independent content fingerprints of the delivered project tables."""
     parts = [qa.table_fingerprint(spark.read.parquet(table_path(folder, name)), name) for name in PROJECT_TABLES]

@@ -31,6 +31,8 @@ def _norm(value):
         return value.to_pydatetime().replace(tzinfo=None)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, dt.date):
+        return dt.datetime.combine(value, dt.time())
     if isinstance(value, np.ndarray):
         return tuple(_norm(v) for v in value.tolist())
     if isinstance(value, (list, tuple)):
