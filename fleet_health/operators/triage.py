@@ -76,14 +76,12 @@ def rul_band(conformed: DataFrame, confidence: float | None = None, mae: float |
 
 def alert_threshold_frame(timeline: DataFrame, q: float = ALERT_QUANTILE) -> DataFrame:
     """The threshold a timeline was scored with: lowest alerted score, else its q quantile."""
-    quantile = fit_quantile(timeline, "anomaly_score", q)
-    stats = timeline.agg(
-        F.min(F.when(F.col("predicted_alert"), F.col("anomaly_score"))).alias("alerted"),
-        F.lit(quantile).cast("double").alias("quantile"),
-    )
-    return stats.select(
-        round_half_even(F.coalesce(F.col("alerted"), F.col("quantile")), 3).alias("threshold"),
-        F.when(F.col("alerted").isNotNull(), F.lit("alerted")).otherwise(F.lit("quantile")).alias("source"),
+    source = "alerted"
+    threshold = timeline.where("predicted_alert").agg(F.min("anomaly_score")).first()[0]
+    if threshold is None:
+        source, threshold = "quantile", fit_quantile(timeline, "anomaly_score", q)
+    return timeline.sparkSession.range(1).select(
+        round_half_even(F.lit(threshold).cast("double"), 3).alias("threshold"), F.lit(source).alias("source")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleet_health.functions.columns import file_stem
 from fleet_health.schemas import SAMPLES
-from fleet_health.sources.telemetry import seconds_after
+from fleet_health.sources.telemetry import parse_start_time, seconds_after
 
 STEP_DATE_FORMAT = "dd-MMM-yyyy HH:mm:ss"
 STEP_CYCLE_KIND = "step"
@@ -31,7 +31,7 @@ def parse_step_date(text: Column) -> Column:
     pattern = r"^(\d{1,2})-([A-Za-z]{3})-(.*)$"
     month = F.initcap(F.lower(F.regexp_extract(text, pattern, 2)))
     normalized = F.concat_ws("-", F.regexp_extract(text, pattern, 1), month, F.regexp_extract(text, pattern, 3))
-    return F.try_to_timestamp(normalized, F.lit(STEP_DATE_FORMAT)).cast("timestamp_ntz")
+    return parse_start_time(normalized, STEP_DATE_FORMAT)
 
 
 def ingest_steps(

@@ -32,11 +32,16 @@ def require_rows(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system that Spark reads it from."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def read_required(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table that must exist and be non-empty."""
     path = table_path(folder, name)
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location):
+    if not path_exists(spark, path):
         raise MissingInputError(f"input table {name} is missing at {path}")
     return require_rows(read_table(spark, folder, name), name)
 

@@ -33,12 +33,16 @@ DEFAULT_BUCKET_SECONDS = 86400.0
 _NULL_BUCKET = (1 << 62)
 
 
-def parse_start_time(text: Column, fmt: str = CSV_START_FORMAT) -> Column:
-    """Parse a wall-clock start time; failures give NULL.  Result is TIMESTAMP_NTZ."""
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+LONGEST_S = 3.2e10
 
 
-LONGEST_S = 3.2e10
+def parse_start_time(text: Column, fmt: str = CSV_START_FORMAT) -> Column:
+    """Parse a wall-clock start time in whole seconds; failures give NULL.  Result is TIMESTAMP_NTZ.
+
+    The text is read as UTC, which has no clock changes, so the session's time zone never shifts it.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{fmt} Z"))
+    return seconds_after(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.unix_seconds(instant))
 
 
 def seconds_after(start: Column, seconds: Column) -> Column:

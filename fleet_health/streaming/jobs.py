@@ -7,12 +7,9 @@ loses nor double counts input:
 
 * ``alert_coverage_stream`` keeps per-asset counts in Spark's own streaming
   state and writes the whole result table on every batch.
-* ``sample_ingest_stream`` appends parsed lines to a samples table
-  partitioned by batch id (a replayed batch replaces its own partition) and
-  keeps per-file partial counts the same way.
-* ``cycle_incident_stream`` lands raw lines per batch, then recomputes the
-  cycles and incidents of the asset buckets the batch touched from these
-  buckets' landed lines and overwrites just those bucket partitions (an upsert
+* ``sample_ingest_stream`` and ``cycle_incident_stream`` land raw lines per
+  batch, then recompute the samples, or the cycles and incidents, of the asset buckets the batch touched from these
+  buckets' landed lines and overwrite just those bucket partitions (an upsert
   by asset bucket).  Late lines therefore still count, an incident that they
   clear disappears, and other buckets are neither read nor touched.
 """
@@ -21,17 +18,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fleet_health.functions.columns import file_stem
 from fleet_health.operators import cycles as cyc
 from fleet_health.operators import detection as det
-from fleet_health.schemas import TELEMETRY_ROWS, TIMELINE
+from fleet_health.schemas import SAMPLES, TELEMETRY_ROWS, TIMELINE
 from fleet_health.session import work_folder
 from fleet_health.sources import telemetry as tel
-from fleet_health.sources.tables import table_path
+from fleet_health.sources.buckets import ASSET_BUCKETS, asset_bucket, read_buckets, replace_buckets, sample_block
+from fleet_health.sources.tables import path_exists, table_path
 
 
 def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -75,23 +73,45 @@ def alert_coverage_stream(
 # ---------------------------------------------------------------- sample ingest
 
 
+def _land(batch: DataFrame, batch_id: int, landing: str, buckets: int) -> tuple[list[int], DataFrame]:
+    """Keep a batch's raw lines; return the asset buckets it touches and all lines landed in them so far."""
+    spark = batch.sparkSession
+    landed_here = os.path.join(landing, f"batch_id={batch_id}")
+    of_line = asset_bucket(file_stem(F.col("source_file")), buckets)
+    batch.withColumn("asset_bucket", of_line).repartition("asset_bucket").write.mode("overwrite").partitionBy(
+        "asset_bucket"
+    ).parquet(landed_here)
+    # At most one number per bucket.
+    touched = [r[0] for r in spark.read.parquet(landed_here).select("asset_bucket").distinct().collect()]
+    landed = spark.read.schema(StructType([*TELEMETRY_ROWS.fields, StructField("asset_bucket", IntegerType())]))
+    return touched, landed.parquet(landing).where(F.col("asset_bucket").isin(touched)).select(*TELEMETRY_ROWS.fieldNames())
+
+
 def sample_ingest_stream(
-    spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = 16
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    files_per_batch: int | None = 16,
+    buckets: int = ASSET_BUCKETS,
 ) -> DataFrame:
-    """Parse telemetry lines as they arrive; per file: rows, distinct start times, rows without one."""
+    """Keep the samples table current as lines arrive; per file: rows, distinct start times, rows without one.
+
+    A late line can renumber the cycles and samples of its file, so a batch rewrites the buckets it touches.
+    """
     lines = _stream(spark, source, TELEMETRY_ROWS, files_per_batch)
+    landing = os.path.join(out_dir, "_landing")
     samples_table = os.path.join(out_dir, "samples")
-    partials = os.path.join(out_dir, "_partials")
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        parsed = tel.parse_telemetry(batch).withColumn("batch_id", F.lit(batch_id))
-        parsed.write.mode("overwrite").parquet(os.path.join(samples_table, f"batch_id={batch_id}"))
-        per_start = parsed.groupBy("source_file", "cycle_start_time").agg(F.count(F.lit(1)).alias("rows"))
-        per_start.write.mode("overwrite").parquet(os.path.join(partials, f"batch_id={batch_id}"))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        touched, history = _land(batch, batch_id, landing, buckets)
+        samples = tel.ingest_csv(history).withColumn("asset_bucket", asset_bucket(F.col("asset_id"), buckets))
+        replace_buckets(samples, touched, samples_table, sample_block())
 
-    _run(lines.writeStream.foreachBatch(land), os.path.join(out_dir, "_checkpoint"))
-    merged = spark.read.parquet(partials).groupBy("source_file", "cycle_start_time").agg(F.sum("rows").alias("rows"))
-    return merged.groupBy("source_file").agg(
+    _run(lines.writeStream.foreachBatch(upsert), os.path.join(out_dir, "_checkpoint"))
+    per_start = read_buckets(spark, samples_table, SAMPLES).groupBy(
+        F.col("source_member").alias("source_file"), "cycle_start_time"
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    return per_start.groupBy("source_file").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count(F.col("cycle_start_time")).cast("long").alias("cycles"),
         F.coalesce(F.sum(F.when(F.col("cycle_start_time").isNull(), F.col("rows"))), F.lit(0)).cast("long").alias(
@@ -103,14 +123,6 @@ def sample_ingest_stream(
 # ---------------------------------------------------------------- incidents
 
 
-ASSET_BUCKETS = 64
-
-
-def asset_bucket(asset: Column, buckets: int = ASSET_BUCKETS) -> Column:
-    """Hash bucket of an asset; the upsert replaces whole buckets."""
-    return F.pmod(F.xxhash64(asset), F.lit(buckets)).cast("int")
-
-
 def cycle_incident_stream(
     spark: SparkSession,
     source: str,
@@ -130,23 +142,8 @@ def cycle_incident_stream(
     incidents_table = os.path.join(out_dir, "incidents")
     cycles_table = os.path.join(out_dir, "cycles")
 
-    def replace_buckets(frame: DataFrame, touched: list[int], path: str) -> None:
-        # An empty row per bucket makes the write replace buckets that have nothing left.
-        cleared = spark.createDataFrame([(b,) for b in touched], "asset_bucket int")
-        frame.unionByName(cleared, allowMissingColumns=True).repartition("asset_bucket").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("asset_bucket").parquet(path)
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        landed_here = os.path.join(landing, f"batch_id={batch_id}")
-        of_line = asset_bucket(file_stem(F.col("source_file")), buckets)
-        batch.withColumn("asset_bucket", of_line).repartition("asset_bucket").write.mode("overwrite").partitionBy(
-            "asset_bucket"
-        ).parquet(landed_here)
-        # At most one number per bucket.
-        touched = [r[0] for r in spark.read.parquet(landed_here).select("asset_bucket").distinct().collect()]
-        landed = spark.read.schema(StructType([*TELEMETRY_ROWS.fields, StructField("asset_bucket", IntegerType())]))
-        history = landed.parquet(landing).where(F.col("asset_bucket").isin(touched)).select(*TELEMETRY_ROWS.fieldNames())
+        touched, history = _land(batch, batch_id, landing, buckets)
         cycles = cyc.cycle_features(tel.ingest_csv(history), with_bounds=True)
         cycles = cycles.withColumn("asset_bucket", asset_bucket(F.col("asset_id"), buckets)).checkpoint()
         windows = det.incident_windows_with_bounds(cycles.drop("asset_bucket"))
@@ -162,7 +159,7 @@ def cycle_incident_stream(
 
     _run(lines.writeStream.foreachBatch(upsert), os.path.join(out_dir, "_checkpoint"))
     schema = "asset_id string, cycle_id bigint, window_id string, incident_types string, severity_score double"
-    if not os.path.exists(incidents_table) and "://" not in incidents_table:
+    if not path_exists(spark, incidents_table):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(incidents_table).where("asset_id is not null").select(
         "asset_id", "cycle_id", "window_id", "incident_types", "severity_score"
