@@ -3,8 +3,8 @@
 A line's place in the tree is its number of words and its leading words, with words that hold a digit
 generalised.  Only in branches that many documents use are the lines looked at word by word: a word that
 recurs at its position belongs to the template, any other is a variable field.  Lines whose template
-recurs in enough different surroundings are dropped.  Surroundings (the lines before and after) are
-counted instead of documents, so that a document and its copies count once.
+recurs in enough documents are dropped, wherever they stand.  A document and its near duplicates count
+once, so that copied articles keep their text.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleet_health.llm.membership import keep_possible_matches, key_bitmap
+from fleet_health.llm.ngram_join import near_duplicates
 from fleet_health.llm.storage import stored
 
 
@@ -21,49 +22,64 @@ def _is_variable(word: Column) -> Column:
     return word.rlike("[0-9]")
 
 
+def _documents_per_template(docs: DataFrame, text_col: str, templates: DataFrame, least_places: int) -> DataFrame:
+    """Templates of at least ``least_places`` documents, where near duplicates count as one document.
+
+    Only texts with a template that recurs in enough different texts are compared with each other.
+    """
+    holders = stored(templates.select("template", "copy").distinct(), "line-holders")
+    likely = holders.groupBy("template").count().where(F.col("count") >= least_places)
+    holders = stored(holders.join(stored(likely.select("template"), "line-likely"), "template"), "line-likely-holders")
+    texts = docs.select(_copy_of(text_col).alias("copy"), F.col(text_col).alias("text"))
+    texts = keep_possible_matches(texts, F.col("copy"), stored(key_bitmap(holders, "copy"), "line-holder-bits"))
+    groups = stored(near_duplicates(texts, "copy").select(F.col("doc_id").alias("copy"), "component_id").distinct(), "line-copy-groups")
+    counted = holders.join(groups, "copy").select("template", "component_id").distinct().groupBy("template").count()
+    return counted.where(F.col("count") >= least_places).select("template")
+
+
+def _copy_of(text_col: str) -> Column:
+    """Equal for equal texts."""
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     depth: int = 3, least_words: int = 4, least_places: int = 10, least_fixed: float = 0.6,
 ) -> DataFrame:
     """The lines whose template recurs: ``doc_id``, ``line_no`` (from 0), ``template`` (a hash).
 
-    Lines of fewer than ``least_words`` words are too short to count as templates.  ``least_fixed`` is the
-    share of a template's words that must be fixed.
+    A template recurs when it stands in ``least_places`` documents.  Lines of fewer than ``least_words`` words
+    are too short to count as templates.  ``least_fixed`` is the share of a template's words that must be fixed.
     """
     body = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    rows = docs.select(F.col(id_col).alias("doc_id"), body.alias("lines"))
-
-    def with_place(line: Column, at: Column) -> Column:
-        place = F.xxhash64(F.get("lines", at - 1), F.get("lines", at + 1))
-        return F.struct(at.alias("line_no"), place.alias("place"), F.split(line, " ", -1).alias("words"))
-
-    lines = rows.select("doc_id", F.explode(F.transform("lines", with_place)).alias("line")).select("doc_id", "line.*")
+    lines = docs.select(F.col(id_col).alias("doc_id"), _copy_of(text_col).alias("copy"), F.posexplode(body).alias("line_no", "line"))
+    lines = lines.select("doc_id", "line_no", "copy", F.split("line", " ", -1).alias("words"))
     lines = lines.where(F.size("words") >= least_words)
     lines = lines.withColumn("branch", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), lambda w: F.when(~_is_variable(w), w))))
 
-    places = lines.select("branch", "place").distinct()
-    busy = stored(places.groupBy("branch").count().where(F.col("count") >= least_places).select("branch"), "line-branches")
+    holders = lines.select("branch", "copy").distinct()
+    busy = stored(holders.groupBy("branch").count().where(F.col("count") >= least_places).select("branch"), "line-branches")
     lines = keep_possible_matches(lines, F.col("branch"), stored(key_bitmap(busy, "branch"), "line-branch-bits"))
     lines = lines.withColumn("words", F.transform("words", lambda w: F.when(~_is_variable(w), F.xxhash64(w))))
     lines = stored(lines.join(busy, "branch"), "line-candidates")
 
-    tokens = lines.select("branch", "place", F.posexplode("words").alias("at", "word"))
+    tokens = lines.select("branch", "copy", F.posexplode("words").alias("at", "word"))
     fixed = tokens.distinct().groupBy("branch", "at", "word").count().where(F.col("count") >= least_places)
     tokens = lines.select(
-        "doc_id", "line_no", "branch", "place", F.size("words").alias("n_words"),
+        "doc_id", "line_no", "branch", "copy", F.size("words").alias("n_words"),
         F.posexplode("words").alias("at", "word"),
     )
     fixed = stored(fixed.select("branch", "at", "word", F.lit(True).alias("is_fixed")), "line-fields")
     kept = tokens.join(fixed, ["branch", "at", "word"])
     templates = stored(
-        kept.groupBy("doc_id", "line_no", "branch", "place", "n_words")
+        kept.groupBy("doc_id", "line_no", "branch", "copy", "n_words")
         .agg(F.xxhash64("branch", F.array_sort(F.collect_set(F.struct("at", "word")))).alias("template"), F.countDistinct("at").alias("n_fixed"))
         .where(F.col("n_fixed") >= F.col("n_words") * least_fixed)
-        .select("doc_id", "line_no", "place", "template"),
+        .select("doc_id", "line_no", "copy", "template"),
         "line-templates",
     )
-    recurring = templates.select("template", "place").distinct().groupBy("template").count().where(F.col("count") >= least_places)
-    return templates.join(stored(recurring.select("template"), "line-recurring"), "template").select("doc_id", "line_no", "template")
+    recurring = stored(_documents_per_template(docs, text_col, templates, least_places), "line-recurring")
+    return templates.join(recurring, "template").select("doc_id", "line_no", "template")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -3,6 +3,11 @@ from corpus_tables import ODD, documents, prose
 from fleet_health.llm.line_templates import drop_recurring_lines
 
 
+def words(seed: int, n: int) -> list[str]:
+    """Like ``prose``, in letters only: words with digits are never part of a template."""
+    return [w.translate(str.maketrans("0123456789", "abcdefghij")) for w in prose(seed, n)]
+
+
 def test_templates_with_variable_fields_are_dropped(spark):
     names = ["ann", "bo", "cy", "di", "ed", "flo"]
     rows = [
@@ -21,6 +26,20 @@ def test_copies_of_one_document_keep_their_lines(spark):
     assert len(found) == 50 and all(r.dropped == [] and r.text == text for r in found)
 
 
+def test_blocks_of_lines_and_paragraphs_between_blank_lines_are_dropped(spark):
+    licence = [" ".join(words(800 + k, 6)) for k in range(5)]
+    rows = [(i, "\n".join([" ".join(words(i, 60)), *licence, "", " ".join(words(810, 8)), "", " ".join(words(900 + i, 60))])) for i in range(30)]
+    found = drop_recurring_lines(documents(spark, rows)).collect()
+    assert len(found) == 30 and all(r.dropped == [1, 2, 3, 4, 5, 7] for r in found)
+
+
+def test_near_duplicates_keep_their_lines(spark):
+    lines = [words(k, 50) for k in range(3)]
+    rows = [(i, "\n".join(" ".join(words(5000 + i, 1)[0] if (k, at) == (i % 3, i) else w for at, w in enumerate(line)) for k, line in enumerate(lines))) for i in range(40)]
+    found = drop_recurring_lines(documents(spark, rows)).collect()
+    assert len(found) == 40 and all(r.dropped == [] for r in found)
+
+
 def test_odd_rows_and_empty_table(spark):
     found = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, ODD)).collect()}
     assert found == {i: t or "" for i, t in ODD}
