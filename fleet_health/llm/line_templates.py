@@ -1,9 +1,10 @@
 """Drop recurring lines by a fixed-depth template tree.
 
 A line's place in the tree is its number of words and its leading words, with words that hold a digit
-generalised.  Only in branches that many documents use are the lines looked at word by word: a word that
-recurs at its position belongs to the template, any other is a variable field.  Lines whose template
-recurs in enough documents are dropped, wherever they stand.  A document and its near duplicates count
+generalised.  Only in branches that many documents use are the lines looked at word by word: the words that
+most documents have at their positions make the template, and all other positions are variable fields, also
+where a field has a few common values.  Short lines are templates as they are.  Lines whose template recurs
+in enough documents are dropped, wherever they stand.  A document and its near duplicates count
 once, so that copied articles keep their text.
 """
 
@@ -49,11 +50,14 @@ def recurring_lines(
     """The lines whose template recurs: ``doc_id``, ``line_no`` (from 0), ``template`` (a hash).
 
     A template recurs when it stands in ``least_places`` documents.  Lines of fewer than ``least_words`` words
-    are too short to count as templates.  ``least_fixed`` is the share of a template's words that must be fixed.
+    have no fields and recur only as a whole; those without a letter, such as blank lines and brackets, are kept.
+    ``least_fixed`` is the share of a template's words that must be fixed.
     """
     body = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
     lines = docs.select(F.col(id_col).alias("doc_id"), _copy_of(text_col).alias("copy"), F.posexplode(body).alias("line_no", "line"))
     lines = lines.select("doc_id", "line_no", "copy", F.split("line", " ", -1).alias("words"))
+    short = lines.where((F.size("words") < least_words) & F.exists("words", lambda w: w.rlike(r"\p{L}")))
+    short = short.select("doc_id", "line_no", "copy", F.xxhash64("words").alias("template"))
     lines = lines.where(F.size("words") >= least_words)
     lines = lines.withColumn("branch", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), lambda w: F.when(~_is_variable(w), w))))
 
@@ -69,15 +73,17 @@ def recurring_lines(
         "doc_id", "line_no", "branch", "copy", F.size("words").alias("n_words"),
         F.posexplode("words").alias("at", "word"),
     )
-    fixed = stored(fixed.select("branch", "at", "word", F.lit(True).alias("is_fixed")), "line-fields")
+    fixed = stored(fixed.select("branch", "at", "word", F.col("count").alias("documents")), "line-fields")
     kept = tokens.join(fixed, ["branch", "at", "word"])
-    templates = stored(
-        kept.groupBy("doc_id", "line_no", "branch", "copy", "n_words")
-        .agg(F.xxhash64("branch", F.array_sort(F.collect_set(F.struct("at", "word")))).alias("template"), F.countDistinct("at").alias("n_fixed"))
-        .where(F.col("n_fixed") >= F.col("n_words") * least_fixed)
-        .select("doc_id", "line_no", "copy", "template"),
-        "line-templates",
-    )
+    # A field's value is in fewer documents than the fixed words around it, so the most frequent words,
+    # as many as a template needs, are the same in all lines of a template.
+    ranked = F.sort_array(F.collect_set(F.struct("documents", "at", "word")), asc=False)
+    kept = kept.groupBy("doc_id", "line_no", "branch", "copy", "n_words").agg(ranked.alias("ranked"))
+    needed = F.greatest(F.ceil(F.col("n_words") * least_fixed), F.lit(1)).cast("int")
+    kept = kept.withColumn("least", F.get("ranked", needed - 1)["documents"]).where("least is not null")
+    words = F.transform(F.filter("ranked", lambda w: w["documents"] >= F.col("least")), lambda w: F.struct(w["at"], w["word"]))
+    long = kept.select("doc_id", "line_no", "copy", F.xxhash64("branch", F.array_sort(words)).alias("template"))
+    templates = stored(long.unionByName(short), "line-templates")
     recurring = stored(_documents_per_template(docs, text_col, templates, least_places), "line-recurring")
     return templates.join(recurring, "template").select("doc_id", "line_no", "template")
 

@@ -33,6 +33,16 @@ def test_blocks_of_lines_and_paragraphs_between_blank_lines_are_dropped(spark):
     assert len(found) == 30 and all(r.dropped == [1, 2, 3, 4, 5, 7] for r in found)
 
 
+def test_fields_with_common_values_and_short_lines(spark):
+    places, parts = [words(k, 1)[0] for k in range(20)], [words(100 + k, 1)[0] for k in range(20)]
+    rows = [
+        (i, "\n".join([" ".join(words(1000 + i, 30)), f"Posted on day {i % 9} in {places[i % 20]} under {parts[i // 20]}", "}", "All rights reserved"]))
+        for i in range(400)
+    ]
+    found = drop_recurring_lines(documents(spark, rows)).collect()
+    assert len(found) == 400 and all(r.dropped == [1, 3] for r in found)
+
+
 def test_near_duplicates_keep_their_lines(spark):
     lines = [words(k, 50) for k in range(3)]
     rows = [(i, "\n".join(" ".join(words(5000 + i, 1)[0] if (k, at) == (i % 3, i) else w for at, w in enumerate(line)) for k, line in enumerate(lines))) for i in range(40)]
