@@ -22,9 +22,13 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KEY = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{32,}+"
-#: A word, up to four other characters, and a value that holds a digit or an @.
-INTRODUCED = r"(?<![\p{L}_])[\p{L}_]{2,24}+[^\p{L}\p{N}_\r\n]{1,4}[A-Za-z0-9+](?:[A-Za-z._%+-]*+[0-9@])[A-Za-z0-9._%+@-]*+"
-VALUE = r"[A-Za-z0-9+][A-Za-z0-9._%+@-]*$"
+#: A word, up to four other characters, and a value: digits in groups, or characters with a digit or an @.
+GROUP = r"(?:[0-9]++|\([0-9]++\))"
+GROUPED = rf"\+?{GROUP}(?:[ .-]?{GROUP})++(?![\p{{L}}_%+@]|-[A-Za-z])"
+INTRODUCED = (
+    r"(?<![\p{L}_])([\p{L}_]{2,24}+[^\p{L}\p{N}_\r\n]{1,4}?)"
+    rf"(?:{GROUPED}|[A-Za-z0-9+](?:[A-Za-z._%+-]*+[0-9@])[A-Za-z0-9._%+@-]*+)"
+)
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 KINDS = ("email", "ip", "card", "phone", "key")
 SPAN = "array<struct<kind_no:int,start:int,end:int,value:string>>"
@@ -120,16 +124,16 @@ def find_personal_data(
         found.select("doc_id", F.concat(*KINDS[:4]).alias("base"), F.concat(*KINDS).alias("seeds"), "introduced"),
         "identifier-spans",
     )
-    value = F.regexp_extract("span.value", VALUE, 0)
     mentions = found.select("doc_id", "seeds", F.explode("introduced").alias("span")).select(
-        "doc_id", "seeds", value.alias("value"), F.col("span.end").alias("end"),
-        F.lower(F.expr("left(span.value, length(span.value) - length(regexp_extract(span.value, '" + VALUE + "', 0)))")).alias("pattern"),
+        "doc_id", "seeds", "span", F.regexp_extract("span.value", INTRODUCED, 1).alias("pattern")
     )
-    start = F.col("end") - F.char_length("value")
-    touching = F.filter("seeds", lambda s: (s["start"] < F.col("end")) & (s["end"] > start))
-    mentions = mentions.select(
-        "doc_id", "pattern", "value", start.alias("start"), "end",
-        F.when(F.size(touching) > 0, touching[0]["kind_no"]).alias("kind_no"),
+    start = F.col("span.start") + F.char_length("pattern")
+    touching = F.get(F.filter("seeds", lambda s: (s["start"] < F.col("span.end")) & (s["end"] > start)), F.lit(0))
+    mentions = mentions.select("doc_id", "span", "pattern", start.alias("start"), touching.alias("seed"))
+    # A value that begins inside a seed is a part of it, and the word before it is no context.
+    mentions = mentions.where("seed is null or seed.start >= start").select(
+        "doc_id", F.lower("pattern").alias("pattern"), "start", F.col("span.end").alias("end"), F.col("seed.kind_no").alias("kind_no"),
+        F.coalesce("seed.value", F.substring("span.value", F.char_length("pattern") + 1, F.char_length("span.value"))).alias("value"),
     )
     patterns = _reliable_patterns(mentions.select("pattern", "value", "kind_no"), rounds, confidence, least_seeds)
     added = (

@@ -46,5 +46,23 @@ def test_context_finds_further_identifiers(spark):
     assert found[200].base == [] and found[201].spans == []
 
 
+def test_context_marks_whole_grouped_numbers(spark):
+    # Made-up numbers; a card number ends in the digit that makes its check sum right.
+    def card(i: int) -> str:
+        digits = f"4111 1111 1111 {100 + i}"
+        doubled = [int(d) * (2 - k % 2) for k, d in enumerate(reversed(digits.replace(" ", "")))]
+        return f"{digits}{-sum(d - 9 if d > 9 else d for d in doubled) % 10}"
+
+    phones = [(i, f"phone: +1 (555) 010-{1000 + i} thanks") for i in range(20)]
+    cards = [(100 + i, f"paid by card {card(i)} today") for i in range(20)]
+    unseen = {200: ("phone", "(555) 010-1234"), 201: ("phone", "555 010 1234"), 202: ("card", "4111 1111 1111 1112")}
+    rows = [*phones, *cards, (200, "phone: (555) 010-1234."), (201, "Phone: 555 010 1234 or so"), (202, "card 4111 1111 1111 1112 was refused")]
+    found = {r.doc_id: r for r in find_personal_data(documents(spark, rows)).collect()}
+    for doc_id, expected in unseen.items():
+        assert [(KINDS[s.kind_no - 1], s.value) for s in found[doc_id].spans] == [expected]
+        text = dict(rows)[doc_id]
+        assert [text[s.start:s.end] for s in found[doc_id].spans] == [expected[1]]
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
