@@ -14,8 +14,10 @@ from fleet_health.llm.mixing import mix_sources
 from fleet_health.llm.ngram_join import near_duplicates
 from fleet_health.llm.personal_data import find_personal_data, span_list
 from fleet_health.llm.sharding import shard_documents
-from fleet_health.llm.storage import read_corpus
+from fleet_health.llm.storage import read_corpus, stored
 from fleet_health.llm.toxicity import fit_toxicity, toxicity
+from fleet_health.llm.vector_codes import codebooks_digest, vector_codes, with_label_error
+from fleet_health.llm.web_archive import read_archives, write_archives
 
 
 def _fold(folds: int) -> Column:
@@ -89,3 +91,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of equal texts, and which one stays."""
     return exact_duplicates(read_corpus(spark, folder, "documents"), digest_all=True)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The product code of every embedding, with the error it leaves, by row and by label."""
+    codes, codebooks = vector_codes(read_corpus(spark, folder, "embeddings"))
+    errors = with_label_error(stored(codes, "vector-codes"))
+    whole = [F.col(name).cast("long").alias(name) for name in ("error", "label_error")]
+    return errors.select("vec_id", "code", *whole, F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What archives of all web pages hold: equal pages are stored once and referred to."""
+    records = read_archives(write_archives(read_corpus(spark, folder, "pages")), with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
