@@ -149,6 +149,17 @@ def incident_counts(incidents: DataFrame) -> DataFrame:
     )
 
 
+def with_incident_counts(cycles: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Every cycle with the number and highest severity of its incidents, both 0 where it has none."""
+    joined = cycles.join(incident_counts(incidents), ["asset_id", "cycle_id"], "left")
+    return joined.withColumns(
+        {
+            "incident_window_count": F.coalesce(F.col("incident_window_count"), F.lit(0)).cast("long"),
+            "incident_severity_max": F.coalesce(F.col("incident_severity_max"), F.lit(0.0)),
+        }
+    )
+
+
 def training_table(
     cycles: DataFrame,
     incidents: DataFrame,
@@ -160,12 +171,5 @@ def training_table(
     Both inputs are expected without exact repeated rows.  Cycles without
     incidents stay, with count and severity 0.
     """
-    counts = incident_counts(incidents)
-    joined = cycles.join(counts, ["asset_id", "cycle_id"], "left").withColumns(
-        {
-            "incident_window_count": F.coalesce(F.col("incident_window_count"), F.lit(0)).cast("long"),
-            "incident_severity_max": F.coalesce(F.col("incident_severity_max"), F.lit(0.0)),
-        }
-    )
-    labelled = joined.withColumn("actual_alert", F.col("incident_window_count") > 0)
+    labelled = with_incident_counts(cycles, incidents).withColumn("actual_alert", F.col("incident_window_count") > 0)
     return rul_labels(degradation_proxies(labelled, fill_resistance), rule)

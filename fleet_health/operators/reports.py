@@ -242,9 +242,22 @@ def report_incident_lookup(reports: DataFrame, incidents: DataFrame) -> DataFram
     )
 
 
-def incident_briefs(reports: DataFrame, metrics: dict[str, float] | None = None) -> DataFrame:
-    """A Markdown brief per report: identity, summary, evidence, tests, similar cases and run metrics."""
+SNAPSHOT = {
+    "Minimum voltage": ("min_voltage_v", "V"),
+    "Peak temperature": ("max_temperature_c", "C"),
+    "Peak absolute current": ("max_abs_current_a", "A"),
+}
+
+
+def incident_briefs(reports: DataFrame, incidents: DataFrame, metrics: dict[str, float] | None = None) -> DataFrame:
+    """A Markdown brief per report: identity, summary, evidence, tests, telemetry, similar cases and run metrics."""
     metrics = metrics or {}
+    logged = distinct_incidents(incidents).select("window_id", *[column for column, _ in SNAPSHOT.values()])
+    reports = reports.join(logged, "window_id", "left")
+    readings = [
+        F.concat(F.lit(f"- {label}: "), F.when(F.col(column).isNull(), "not recorded").otherwise(F.format_string(f"%.2f {unit}", column)))
+        for label, (column, unit) in SNAPSHOT.items()
+    ]
     placeholder = F.lit("- none recorded")
     evidence = F.when(F.size("evidence") == 0, placeholder).otherwise(
         F.array_join(F.transform("evidence", lambda e: F.concat(F.lit("- "), e["text"])), "\n")
@@ -269,6 +282,9 @@ def incident_briefs(reports: DataFrame, metrics: dict[str, float] | None = None)
         F.lit("## Recommended diagnostics"),
         tests,
         F.lit(""),
+        F.lit("## Telemetry snapshot"),
+        *readings,
+        F.lit(""),
         F.lit("## Similar past incidents"),
         cases,
         F.lit(""),

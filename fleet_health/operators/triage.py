@@ -371,14 +371,17 @@ def fleet_risk_map(priority: DataFrame, score_cut: float | None = None, health_c
     )
 
 
-def asset_summary(timeline: DataFrame, conformed: DataFrame, health: DataFrame) -> DataFrame:
-    """One line per asset: last cycle, remaining life, health score and alert level."""
+def asset_summary(conformed: DataFrame, health: DataFrame) -> DataFrame:
+    """One line per asset: last cycle, remaining life, health score and alert level.
+
+    The level follows the alert at the last cycle, not the saved status text.
+    """
     last = conformed.groupBy("asset_id").agg(
         F.max("cycle_id").alias("last_cycle"),
         F.max_by(F.col("predicted_rul_cycles"), F.col("cycle_id")).alias("_rul"),
+        F.when(F.max_by("predicted_alert", "cycle_id"), INSPECT_LABEL).otherwise("Monitor").alias("alert_level"),
     )
-    status = latest_state(timeline).select("asset_id", status_label(F.col("latest_status")).alias("alert_level"))
-    joined = last.join(status, "asset_id", "left").join(health, "asset_id", "left")
+    joined = last.join(health, "asset_id", "left")
     rul = F.rint(F.col("_rul")).cast("long")
     note = F.format_string(
         "%s at cycle %d: %s, health %.1f, about %s cycles of life left",

@@ -113,7 +113,7 @@ def fleet_risk_map(spark: SparkSession, folder: str, score_cut: float | None = N
 def asset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One summary line per asset."""
     tl = timeline(spark, folder)
-    return tri.asset_summary(tl, tri.conform_timeline(tl), tri.health_score(tl))
+    return tri.asset_summary(tri.conform_timeline(tl), tri.health_score(tl))
 
 
 def fleet_kpis(spark: SparkSession, folder: str, threshold: float | None = None) -> DataFrame:

@@ -111,8 +111,9 @@ def incident_reports(spark: SparkSession, folder: str, data_source: str = rep.PR
 
 def incident_briefs(spark: SparkSession, folder: str) -> DataFrame:
     """A Markdown brief per incident report, with the metrics of the saved timeline's run."""
-    metrics = metrics_document(read_table(spark, folder, "fleet_timeline"), incidents(spark, folder))
-    return rep.incident_briefs(reports_frame(spark, folder), metrics)
+    log = incidents(spark, folder)
+    metrics = metrics_document(read_table(spark, folder, "fleet_timeline"), log)
+    return rep.incident_briefs(reports_frame(spark, folder), log, metrics)
 
 
 def incident_labels(spark: SparkSession, folder: str) -> DataFrame:

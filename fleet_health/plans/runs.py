@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_health.ml import isolation_forest as iso
 from fleet_health.ml import models as mdl
 from fleet_health.operators import evaluation as ev
 from fleet_health.operators import quality as qa
 from fleet_health.operators import reports as rep
 from fleet_health.operators import retrieval as ret
 from fleet_health.plans import training as trn
-from fleet_health.schemas import TABLE_SCHEMAS, TIMELINE
+from fleet_health.schemas import MODEL_FEATURES, TABLE_SCHEMAS, TIMELINE
 from fleet_health.session import work_folder
 from fleet_health.sources import bundle as bnd
 from fleet_health.sources.tables import read_table, table_path
@@ -65,14 +66,34 @@ def metrics_frame(spark: SparkSession, doc: dict) -> DataFrame:
     return spark.createDataFrame([tuple(doc[f] for f in METRIC_FIELDS)], METRIC_SCHEMA)
 
 
+def model_card(metrics: dict, signals: list[dict] | None = None) -> dict:
+    """What the scores come from, how well they did, and what they must not be taken for."""
+    return {
+        "purpose": "Rank batteries for inspection and estimate how many cycles they have left.",
+        "models": {
+            "remaining_life": {"method": "gradient-boosted trees", "target": "cycles until capacity or resistance passes its limit", "seed": mdl.SEED},
+            "anomaly": {"method": "isolation forest", "target": "how unusual a cycle is in the fleet", "trees": iso.ForestParams().n_trees},
+        },
+        "features": list(MODEL_FEATURES),
+        "feature_signals": signals or [],
+        "evaluation": metrics,
+        "limits": [
+            "Remaining life is judged against a limit on capacity and resistance, not against observed failures.",
+            "A high score says that a cycle is unusual, not that it is dangerous.",
+        ],
+    }
+
+
 def run_metrics(
     spark: SparkSession, folder: str, data_source: str = rep.PROCESSED_SOURCE, evaluation_mode: str = "saved timeline"
 ) -> DataFrame:
-    """One row of run metrics over the saved timeline; also written as a JSON document."""
+    """One row of run metrics over the saved timeline; also written as a document beside the model card."""
     timeline = read_table(spark, folder, "fleet_timeline")
     incidents = read_table(spark, folder, "incident_log").dropDuplicates()
     doc = metrics_document(timeline, incidents, data_source, evaluation_mode)
-    bnd.write_document(spark, os.path.join(work_folder(spark, "run-metrics"), "metrics.json"), doc)
+    out = work_folder(spark, "run-metrics")
+    bnd.write_document(spark, os.path.join(out, "metrics.json"), doc)
+    bnd.write_document(spark, os.path.join(out, "model_card.json"), model_card(doc))
     return metrics_frame(spark, doc)
 
 
@@ -171,17 +192,9 @@ def timeline_bundle(spark: SparkSession, folder: str, out_dir: str) -> dict:
         documents,
         lineage=lineage(spark, folder, ["fleet_timeline", "incident_log"]),
         parameters={"similar_cases_k": 3, "data_source": rep.PROCESSED_SOURCE},
-        counts={k: metrics[k] for k in ("asset_count", "cycle_count", "incident_count")},
     )
 
 
-def validate_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a bundle of the saved timeline and reconcile it: one row per check."""
-    out = os.path.join(work_folder(spark, "bundle"), "bundle")
-    timeline_bundle(spark, folder, out)
-    return bnd.validate_bundle(spark, out)
-
-
 def read_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """The timeline of a freshly written bundle, read only after the bundle validates."""
     out = os.path.join(work_folder(spark, "bundle"), "bundle")
@@ -216,7 +229,7 @@ def score_fleet_run(spark: SparkSession, folder: str, out_dir: str, n_folds: int
         {"fleet_timeline": timeline, "incidents": incidents, "holdout_predictions": holdout,
          "incident_reports": reports, "asset_errors": ev.asset_errors(holdout)},
         {"metrics": metrics, "evaluation_report": evaluation, "data_quality_report": {"checks": quality},
-         "model_card": {"features": list(rul.fill.features), "feature_signals": signals, "metrics": metrics},
+         "model_card": model_card(metrics, signals),
          "report": report},
         models={
             "rul_model": lambda p: mdl.save_rul_model(spark, rul, p),
@@ -225,7 +238,6 @@ def score_fleet_run(spark: SparkSession, folder: str, out_dir: str, n_folds: int
         lineage=lineage(spark, folder, ["cycle_stats", "incident_log"]),
         parameters={"n_folds": n_folds, "seed": mdl.SEED, "alert_quantile": anomaly.quantile,
                     "holdout_alert_quantile": trn.sc.HOLDOUT_ALERT_QUANTILE, "trees": 200},
-        counts={k: metrics[k] for k in ("asset_count", "cycle_count", "incident_count")},
     )
     return spark.read.schema(TIMELINE).parquet(os.path.join(out_dir, "fleet_timeline"))
 
