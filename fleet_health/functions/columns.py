@@ -37,12 +37,17 @@ def nan_to_null(col: Column) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 
 
+def strip(col: Column) -> Column:
+    """Text without white space (blanks, tabs, line breaks) at either end."""
+    return F.btrim(col, F.lit(" \t\n\r\v\f"))
+
+
 def parse_number(col: Column) -> Column:
-    """Text to double: trims blanks; NaN, infinity, empty and non-numeric text give NULL.
+    """Text to double: strips white space; NaN, infinity, empty and non-numeric text give NULL.
 
     The form is checked first, because a plain cast also takes type suffixes such as ``1.5d``.
     """
-    text = F.trim(col)
+    text = strip(col)
     value = F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.when(F.abs(value) < float("inf"), value)
 

@@ -98,17 +98,16 @@ def approx_alert_threshold(timeline: DataFrame, q: float = ALERT_QUANTILE, accur
     )
 
 
-def flagged_cycles(timeline: DataFrame, conformed: DataFrame, threshold: float | None) -> DataFrame:
+def flagged_cycles(timeline: DataFrame, threshold: float | None) -> DataFrame:
     """Cycles whose score reaches the threshold, with saved status and observed flag."""
-    rul = conformed.select("asset_id", "cycle_id", F.col("predicted_rul_cycles").alias("_rul"))
-    hits = timeline.where(F.col("anomaly_score") >= F.lit(threshold))
-    return hits.join(rul, ["asset_id", "cycle_id"], "left").select(
+    conformed = conform_timeline(timeline.withColumn("_saved_status", F.col("status")))
+    return conformed.where(F.col("anomaly_score") >= F.lit(threshold)).select(
         "asset_id",
         "cycle_id",
         round_half_even(F.col("anomaly_score"), 3).alias("anomaly_score"),
-        round_half_even(F.col("_rul"), 3).alias("predicted_rul_cycles"),
+        round_half_even(F.col("predicted_rul_cycles"), 3).alias("predicted_rul_cycles"),
         F.when(F.col("actual_alert"), F.lit("Yes")).otherwise(F.lit("No")).alias("observed"),
-        "status",
+        F.col("_saved_status").alias("status"),
     )
 
 
@@ -359,15 +358,15 @@ def fleet_risk_map(priority: DataFrame, score_cut: float | None = None, health_c
     cut = score_cut
     if cut is None:
         cut = fit_quantile(priority, "max_anomaly_score", 0.7)
-    ranked = ranked_assets(priority)
-    return ranked.select(
+    first = [row["asset_id"] for row in priority.orderBy(*priority_order()).limit(3).collect()]
+    return priority.select(
         "asset_id",
         "latest_health_index",
         "max_anomaly_score",
         F.lit(cut).cast("double").alias("score_cut"),
         F.coalesce(F.col("latest_health_index") < F.lit(health_cut), F.lit(False)).alias("low_health"),
         F.coalesce(F.col("max_anomaly_score") >= F.lit(cut), F.lit(False)).alias("high_score"),
-        (F.col("rank") <= 3).alias("top_three"),
+        F.col("asset_id").isin(first).alias("top_three"),
     )
 
 

@@ -51,7 +51,7 @@ def flagged_cycles(spark: SparkSession, folder: str, threshold: float | None = N
     """Cycles whose score reaches the (recovered) alert threshold."""
     tl = timeline(spark, folder)
     cut = tri.alert_threshold(tl) if threshold is None else threshold
-    return tri.flagged_cycles(tl, tri.conform_timeline(tl), cut)
+    return tri.flagged_cycles(tl, cut)
 
 
 def replay_history(spark: SparkSession, folder: str, threshold: float | None = None) -> DataFrame:

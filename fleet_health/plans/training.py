@@ -13,7 +13,8 @@ from fleet_health.operators import scoring as sc
 from fleet_health.operators import triage as tri
 from fleet_health.schemas import TIMELINE
 from fleet_health.session import work_folder
-from fleet_health.sources.tables import processed_input_report, read_processed, read_required, read_table
+from fleet_health.sources.saved import saved_table
+from fleet_health.sources.tables import processed_input_report, read_processed, read_required, read_table, table_path
 
 KEY = ["asset_id", "cycle_id"]
 
@@ -21,11 +22,10 @@ KEY = ["asset_id", "cycle_id"]
 def labelled_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """The training table: cycles with incident counts, proxies and remaining-life labels.
 
-    It is checkpointed to the shared checkpoint folder, because every model job
-    and the holdout folds read it again.
+    It is saved once for all model jobs that run on the same files.
     """
-    cycles, incidents = read_processed(spark, folder)
-    return deg.training_table(cycles, incidents).checkpoint()
+    inputs = [table_path(folder, name) for name in ("cycle_stats", "incident_log")]
+    return saved_table(spark, "training-table", inputs, lambda: deg.training_table(*read_processed(spark, folder)))
 
 
 def read_processed_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +132,7 @@ def anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     labelled = labelled_cycles(spark, folder)
     model = mdl.fit_anomaly_model(labelled)
     mdl.save_anomaly_model(spark, model, os.path.join(work_folder(spark, "anomaly-model"), "anomaly_model"))
-    return mdl.score_anomaly(model, labelled, clip_unit=False).select(
+    return mdl.rate_scores(model, model.training_scores, clip_unit=False).select(
         "asset_id", "cycle_id", "raw_score", "anomaly_score", "predicted_alert", "status"
     )
 

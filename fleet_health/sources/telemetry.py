@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleet_health.functions.columns import file_stem, parent_name, parse_number
+from fleet_health.functions.columns import file_stem, parent_name, parse_number, strip
 from fleet_health.schemas import RAW_NUMBER_FIELDS, SAMPLES
 
 CSV_START_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -173,7 +173,7 @@ def parse_report(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
     )
     start = parse_start_time(F.col("start_time"))
-    mode_missing = F.col("mode").isNull() | (F.trim(F.col("mode")) == "")
+    mode_missing = F.col("mode").isNull() | (strip(F.col("mode")) == "")
     return per_line.groupBy("source_file").agg(
         F.sum("n").cast("long").alias("rows"),
         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
