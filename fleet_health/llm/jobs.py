@@ -65,13 +65,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_corpus(spark, folder, "documents"))
 
 
+def _spans_of_kind(spans: Column, kind_no: int) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind_no"] == kind_no)).cast("long")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the exact patterns, and all spans."""
     found = find_personal_data(read_corpus(spark, folder, "documents"))
-    counts = [
-        F.size(F.filter("base", lambda s, no=no: s["kind_no"] == no)).cast("long").alias(f"n_{kind}")
-        for no, kind in enumerate(("email", "ip", "card", "phone"), 1)
-    ]
+    counts = [_spans_of_kind(F.col("base"), no).alias(f"n_{kind}") for no, kind in enumerate(("email", "ip", "card", "phone"), 1)]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
 
 

@@ -28,7 +28,7 @@ BITS = 21  # a code point; three of them fit into one integer
 def ranked_ngrams(text: str | None, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``most`` frequent n-grams of one to three characters as integers, with counts; ties by value."""
     letters = GAPS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # signs such as ½ are word characters but no letters
         return np.empty(0, np.int64), np.empty(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     grams, current = [codes[codes != 32]], codes
@@ -73,9 +73,9 @@ def identify(text: Column, profiles: dict[str, list[int]], size: int = 400) -> C
     """A struct of ``lang`` and ``score`` for a text column.
 
     The score is the runner-up's share of the two smallest distances: 0.5 when undecided, towards 1 when
-    clear.  Null texts and texts without letters give ``und`` and 0; equal distances go to the first name.
+    clear.  Languages whose texts hold no letter are never chosen.  Null texts and texts without letters give ``und`` and 0; equal distances go to the first name.
     """
-    names = sorted(profiles)
+    names = sorted(name for name, grams in profiles.items() if grams)
     known = []
     for name in names:
         grams = np.array(profiles[name], np.int64)

@@ -42,7 +42,7 @@ def _training_features(docs: DataFrame, labels: DataFrame, most_documents: int)
     """Distinct words per training document: ``toxic``, ``features``, ``n_words``.
 
     Copies and near copies of one text must not count as separate evidence: documents that share their
-    two longest words count once.
+    label and their two longest words count once.
     """
     labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     # A bounded number of labelled ids, so the join below can always broadcast them.
@@ -50,18 +50,19 @@ def _training_features(docs: DataFrame, labels: DataFrame, most_documents: int)
     words = F.regexp_extract_all(F.lower(F.col("text")), F.lit(r"\p{L}+"), F.lit(0))
     docs = docs.join(F.broadcast(chosen), "doc_id").where("text is not null").select("doc_id", "toxic", words.alias("words"))
     longest = F.slice(F.sort_array(F.transform(F.array_distinct("words"), lambda w: F.struct(F.length(w), w)), False), 1, 2)
-    first = docs.groupBy(F.xxhash64(longest)).agg(F.min_by(F.struct("toxic", "words"), "doc_id").alias("first"))
-    docs = stored(first.select("first.*"), "toxicity-sample")
+    first = docs.groupBy(F.xxhash64(longest), "toxic").agg(F.min_by("words", "doc_id").alias("words"))
+    docs = stored(first.select("toxic", "words"), "toxicity-sample")
     return docs.select("toxic", F.array_distinct("words").alias("features"), F.size("words").alias("n_words"))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, most_documents: int = 20000, prior: float = 200.0, certainty: float = 2.0, least_documents: int = 4
+    docs: DataFrame, labels: DataFrame, most_documents: int = 20000, prior_share: float = 0.1, certainty: float = 1.5, least_documents: int = 3
 ) -> ToxicityModel:
     """Learn word scores from labelled documents (``docs``: doc_id, text; ``labels``: doc_id, toxic 0 or 1).
 
     At most ``most_documents`` labelled documents are used.  A word keeps the lower bound of its log-odds,
     ``certainty`` standard errors below the estimate, if that is above ``LEAST_SCORE``; rarer evidence is not trusted.
+    The prior weighs as much as ``prior_share`` of the documents, so small label tables teach words too.
     Null texts and null labels are left out.  Without examples of both labels no word scores.
     """
     features = _training_features(docs, labels, most_documents)
@@ -73,6 +74,7 @@ def fit_toxicity(
     counted = features.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
         F.sum("toxic").alias("y1"), F.sum(1 - F.col("toxic")).alias("y0")
     )
+    prior = prior_share * (n[0] + n[1])
     share = (F.col("y1") + F.col("y0")) / (n[0] + n[1])
     a1, a0 = F.col("y1") + share * prior, F.col("y0") + share * prior
 
@@ -82,7 +84,8 @@ def fit_toxicity(
     bound = log_odds(a1, n[1]) - log_odds(a0, n[0]) - certainty * F.sqrt(1 / a1 + 1 / a0)
     kept = counted.where(F.col("y1") >= least_documents).select("feature", bound.alias("score"), "y0").where(F.col("score") > LEAST_SCORE).collect()
     scores = {r["feature"]: r["score"] for r in kept}
-    stray = sum(r["y0"] for r in kept)
+    # Words were chosen for being rare in clean documents, so new ones will hold them a little more often.
+    stray = sum(r["y0"] + 0.5 for r in kept)
     return ToxicityModel(scores, 0.02, (stray + 1) / max(clean_words, 1), min(scores.values(), default=1.0))
 
 

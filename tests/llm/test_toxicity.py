@@ -1,6 +1,7 @@
 import os
 from itertools import combinations
 
+import pytest
 from corpus_tables import ODD, documents
 from pyspark.sql import functions as F
 
@@ -23,20 +24,24 @@ def test_segments_are_the_best_disjoint_ones():
         assert best_segments(list(enumerate(scores))) == recursive(scores, 0, len(scores))
 
 
-def test_held_out_quality(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.1")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_held_out_quality(spark, data_dir, size):
+    folder = os.path.join(data_dir, size)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     found = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
     caught = sum(r.predicted and r.toxic for r in found)
     assert caught >= 0.75 * sum(r.toxic for r in found)
     assert caught >= 0.85 * sum(r.predicted for r in found)
+    toxic, clean = ([r.score for r in found if r.toxic == label] for label in (1, 0))
+    ranked_right = sum((t > c) + (t == c) / 2 for t in toxic for c in clean) / len(toxic) / len(clean)
+    assert ranked_right > 0.88
 
 
 def test_odd_rows_and_missing_labels(spark):
     own = ["abcdefghij"[i % 10] * 9 + "klmnop"[i // 10] * 9 for i in range(60)]
     docs = documents(spark, [(i, f"{own[i]} words here {'nasty' if i % 2 else 'mild'}") for i in range(60)])
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(3, None)], "doc_id long, toxic int")
-    model = fit_toxicity(docs, labels, prior=20.0, certainty=1.0)
+    model = fit_toxicity(docs, labels, certainty=1.0)
     assert set(model.scores) == {"nasty"}
     scored = documents(spark, [*ODD, (6, "a nasty thing")]).select("doc_id", toxicity(F.col("text"), model).alias("t"))
     found = {r.doc_id: r.t for r in scored.collect()}
