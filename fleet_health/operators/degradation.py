@@ -1,7 +1,8 @@
 """Degradation proxies and labels: capacity, resistance, health and remaining life.
 
-All per-asset statistics are window aggregates partitioned by asset, so the
-cycles are shuffled once by asset and every later window reuses that layout.
+Windows over an asset's cycles work on segments of its history, and values of the
+whole asset are aggregates with one row per asset, so one long history is shared
+by several tasks (``segments``).
 The only fleet-wide value (the median resistance used for gaps) is a single
 aggregate, brought to the driver as one number and applied as a literal.
 """
@@ -10,11 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleet_health.functions.columns import clip, round_half_even
 from fleet_health.operators.quantiles import exact_quantile
+from fleet_health.operators.segments import in_segments, of_first_rows, own_rows, segment_order
+from fleet_health.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -40,10 +43,6 @@ class FadeRule:
     min_drop: float = 0.001
 
 
-def _asset_order(asset_key: list[str]) -> Window:
-    return Window.partitionBy(*asset_key).orderBy("cycle_id")
-
-
 def proxy_resistance(cycles: DataFrame) -> Column:
     """Measured resistance, else the voltage spread over the peak current (zero current is missing)."""
     spread = F.col("voltage_max_v") - F.col("voltage_min_v")
@@ -85,29 +84,24 @@ def rul_labels(
     two consecutive degraded rows, else the asset's last cycle (then ``censored``).
     """
     keys = asset_key or ["asset_id"]
-    order = _asset_order(keys)
-    whole = Window.partitionBy(*keys)
-    early = F.col("_row") <= F.lit(rule.baseline_rows)
-    with_base = (
-        proxies.withColumn("_row", F.row_number().over(order))
-        .withColumn("_cap_base", F.median(F.when(early, F.col("capacity_ah"))).over(whole))
-        .withColumn("_res_base", F.median(F.when(early, F.col("internal_resistance_ohm"))).over(whole))
-    )
+    ensure_checkpoint_dir(proxies.sparkSession)
+    proxies = proxies.checkpoint()  # read four times below
+    medians = {"_cap_base": F.median("capacity_ah"), "_res_base": F.median("internal_resistance_ohm")}
+    with_base = proxies.join(of_first_rows(proxies, keys, rule.baseline_rows, F.lit(True), **medians), keys)
     degraded = F.coalesce(
         F.col("capacity_ah") <= F.lit(rule.capacity_ratio) * F.col("_cap_base"), F.lit(False)
     ) | F.coalesce(F.col("internal_resistance_ohm") >= F.lit(rule.resistance_ratio) * F.col("_res_base"), F.lit(False))
-    labelled = with_base.withColumn("degraded", degraded).withColumn(
-        "_next_degraded", F.coalesce(F.lead("degraded").over(order), F.lit(False))
-    )
-    first_failure = F.min(F.when(F.col("degraded") & F.col("_next_degraded"), F.col("cycle_id"))).over(whole)
-    last_cycle = F.max("cycle_id").over(whole)
-    out = labelled.withColumn("_first_failure", first_failure).withColumn(
-        "failure_cycle", F.coalesce(F.col("_first_failure"), last_cycle).cast("long")
+    judged = with_base.withColumn("degraded", degraded).select(*proxies.columns, "degraded")
+    follows = F.coalesce(F.lead("degraded").over(segment_order(keys)), F.lit(False))
+    pairs = own_rows(in_segments(judged.select(*keys, "cycle_id", "degraded"), keys, ["degraded"], after=1).withColumn("_next_degraded", follows))
+    failures = pairs.groupBy(*keys).agg(
+        F.min(F.when(F.col("degraded") & F.col("_next_degraded"), F.col("cycle_id"))).alias("_first_failure"), F.max("cycle_id").alias("_last")
     )
+    out = judged.join(failures, keys).withColumn("failure_cycle", F.coalesce("_first_failure", "_last").cast("long"))
     return out.withColumn(
         "actual_rul_cycles", F.greatest(F.col("failure_cycle") - F.col("cycle_id"), F.lit(0)).cast("long")
-    ).withColumn("censored", F.col("_first_failure").isNull()).drop(
-        "_row", "_cap_base", "_res_base", "_next_degraded", "_first_failure"
+    ).withColumn("censored", F.col("_first_failure").isNull()).select(
+        *judged.columns, "failure_cycle", "actual_rul_cycles", "censored"
     )
 
 
@@ -116,28 +110,25 @@ def health_index(
 ) -> DataFrame:
     """Add health as 100 * capacity / median of the asset's first valid capacities, in [0, 100]."""
     keys = asset_key or ["asset_id"]
-    order = _asset_order(keys)
-    running = order.rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
     cap = F.col("capacity_ah")
     valid = cap.isNotNull() & (cap != 0)
-    with_rank = frame.withColumn("_valid_rank", F.count(F.when(valid, F.lit(1))).over(running))
-    baseline = F.median(F.when(valid & (F.col("_valid_rank") <= F.lit(rule.baseline_cycles)), cap)).over(whole)
-    with_base = with_rank.withColumn("_base", baseline)
+    baseline = of_first_rows(frame.select(*keys, "cycle_id", "capacity_ah"), keys, rule.baseline_cycles, valid, _base=F.median("capacity_ah"))
+    with_base = frame.join(baseline, keys, "left").select(*frame.columns, "_base")
     ratio = clip(F.lit(100.0) * cap / F.col("_base"), 0.0, 100.0)
     health = F.when(valid & (F.col("_base") > 0), round_half_even(ratio, 2)).otherwise(F.lit(0.0))
-    return with_base.withColumn(column, health).drop("_valid_rank", "_base")
+    return with_base.withColumn(column, health).drop("_base")
 
 
 def fade_rate_rul(frame: DataFrame, rule: FadeRule = FadeRule(), asset_key: list[str] | None = None) -> DataFrame:
     """Add ``drop_per_cycle`` and ``fade_rul`` from the mean of recent capacity differences."""
     keys = asset_key or ["asset_id"]
-    order = _asset_order(keys)
+    order = segment_order(keys)
     recent = order.rowsBetween(-(rule.window_rows - 1), 0)
     diff = F.coalesce(F.col("capacity_ah") - F.lag("capacity_ah").over(order), F.lit(0.0))
-    with_diff = frame.withColumn("_diff", diff)
+    # One row more than the mean covers, as the first change needs the row before it.
+    with_diff = in_segments(frame, keys, ["capacity_ah"], before=rule.window_rows).withColumn("_diff", diff)
     drop = F.greatest(-F.avg("_diff").over(recent), F.lit(rule.min_drop))
-    out = with_diff.withColumn("drop_per_cycle", drop)
+    out = own_rows(with_diff.withColumn("drop_per_cycle", drop))
     rul = F.greatest((F.col("capacity_ah") - F.lit(rule.end_of_life_ah)) / F.col("drop_per_cycle"), F.lit(0.0))
     return out.withColumn("fade_rul", F.coalesce(rul, F.lit(0.0))).drop("_diff")
 

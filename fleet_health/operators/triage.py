@@ -18,6 +18,7 @@ from fleet_health.functions.columns import clip, clip_or_zero, round_half_even,
 from fleet_health.operators.degradation import FadeRule, HealthRule, fade_rate_rul, health_index
 from fleet_health.operators.ranking import with_position
 from fleet_health.operators.scoring import ALERT_QUANTILE, INSPECT, MONITOR, fit_quantile
+from fleet_health.operators.segments import of_first_rows, segment_of
 
 INSPECT_LABEL = "Inspect soon"
 
@@ -132,34 +133,32 @@ def replay_history(timeline: DataFrame, cursors: DataFrame, threshold: float | N
 def replay_asof(timeline: DataFrame, cursors: DataFrame) -> DataFrame:
     """For each cursor, the asset's last row at or before it, else the asset's first row.
 
-    Cursors and rows are merged into one sequence per asset (rows before cursors on
-    equal cycles); a running ``last`` picks the current row, so no pairs are built.
+    Cursors and rows are merged into one sequence per asset (rows before cursors on equal cycles); a running
+    ``last`` picks the current row, so no pairs are built.  A long history is cut into segments, and cursors
+    ahead of a segment's first row take the last row of an earlier segment.
     """
     payload = ["cycle_id", "anomaly_score", "status", "health_index_pct"]
     rows = timeline.select(
-        "asset_id",
-        F.col("cycle_id").alias("_pos"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("cursor_cycle"),
-        F.struct(*payload).alias("_row"),
+        "asset_id", segment_of("cycle_id").alias("_segment"), F.col("cycle_id").alias("_pos"), F.lit(0).alias("_kind"), F.struct(*payload).alias("_row")
     )
     marks = cursors.select("asset_id", "cursor_cycle").distinct().select(
-        "asset_id",
-        F.col("cursor_cycle").alias("_pos"),
-        F.lit(1).alias("_kind"),
-        "cursor_cycle",
+        "asset_id", segment_of("cursor_cycle").alias("_segment"), F.col("cursor_cycle").alias("_pos"), F.lit(1).alias("_kind"),
         F.lit(None).cast(rows.schema["_row"].dataType).alias("_row"),
     )
     merged = rows.unionByName(marks)
-    order = Window.partitionBy("asset_id").orderBy("_pos", "_kind")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("asset_id")
-    current = F.last("_row", ignorenulls=True).over(so_far)
-    first = F.min_by("_row", F.when(F.col("_kind") == 0, F.col("_pos"))).over(whole)
-    picked = merged.withColumn("_pick", F.coalesce(current, first)).where(
-        (F.col("_kind") == 1) & F.col("_pick").isNotNull()
+    so_far = Window.partitionBy("asset_id", "_segment").orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    picked = merged.withColumn("_pick", F.last("_row", ignorenulls=True).over(so_far)).where(F.col("_kind") == 1)
+
+    # One row per segment, with the last row of all segments before it and the asset's first row.
+    ends = merged.groupBy("asset_id", "_segment").agg(
+        F.max_by("_row", F.when(F.col("_kind") == 0, F.col("_pos"))).alias("_end"), F.min_by("_row", F.when(F.col("_kind") == 0, F.col("_pos"))).alias("_start")
     )
-    return picked.select("asset_id", "cursor_cycle", *[F.col(f"_pick.{c}").alias(c) for c in payload])
+    order = Window.partitionBy("asset_id").orderBy("_segment")
+    before = F.last("_end", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.first("_start", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    carried = ends.select("asset_id", "_segment", F.coalesce(before, first).alias("_carried"))
+    found = picked.join(carried, ["asset_id", "_segment"]).withColumn("_pick", F.coalesce("_pick", "_carried")).where("_pick is not null")
+    return found.select("asset_id", F.col("_pos").alias("cursor_cycle"), *[F.col(f"_pick.{c}").alias(c) for c in payload])
 
 
 # ---------------------------------------------------------------- per-asset state
@@ -182,14 +181,12 @@ def latest_state(timeline: DataFrame) -> DataFrame:
 
 def health_score(timeline: DataFrame, early_cycles: int = 10) -> DataFrame:
     """One health number per asset: last health, else last capacity over the early peak, else 0."""
-    order = Window.partitionBy("asset_id").orderBy("cycle_id").rowsBetween(Window.unboundedPreceding, 0)
     cap = F.col("capacity_ah")
-    ranked = timeline.withColumn("_cap_rank", F.count(cap).over(order))
-    per_asset = ranked.groupBy("asset_id").agg(
+    peaks = of_first_rows(timeline, ["asset_id"], early_cycles, cap.isNotNull(), _peak=F.max("capacity_ah"))
+    per_asset = timeline.groupBy("asset_id").agg(
         F.max_by("health_index_pct", F.when(F.col("health_index_pct").isNotNull(), F.col("cycle_id"))).alias("_h"),
         F.max_by(cap, F.when(cap.isNotNull() & (cap != 0), F.col("cycle_id"))).alias("_last_cap"),
-        F.max(F.when(cap.isNotNull() & (F.col("_cap_rank") <= early_cycles), cap)).alias("_peak"),
-    )
+    ).join(peaks, "asset_id", "left")
     ratio = clip(F.try_divide(F.col("_last_cap"), F.col("_peak")), 0.0, 1.0) * F.lit(100.0)
     score = F.coalesce(
         round_half_even(F.col("_h"), 1), round_half_even(ratio, 1), F.lit(0.0)
