@@ -8,8 +8,8 @@ split by set size, at the boundary that a cost estimate over all set sizes favou
 * A large set is looked up in inverted lists.  Two similar sets share several of their rarest elements, so
   only those are listed, and sets that meet in too few lists need no comparison.
 
-Components of similar documents are wanted, not all pairs.  In each list all members are compared with one
-of them; only members that end up in different components are then compared with each other.  A group of a
+Components of similar documents are wanted, not all pairs.  In each list all members are compared with the
+most typical of them; only members that end up in different components are then compared with each other.  A group of a
 million near copies therefore takes about a million comparisons, and no link between components is lost.
 """
 
@@ -158,16 +158,26 @@ def _least_meetings() -> Column:
     return F.least(listed_and_shared(F.col("n_a")), listed_and_shared(F.col("n_b")))
 
 
+def _can_be_similar() -> Column:
+    """Whether sets ``a`` and ``b`` can be similar when they share the element at ``place_a`` and ``place_b``.
+
+    All sets order their elements alike, so what they share comes before that place in both, or after it in both.
+    """
+    before = F.least("place_a", "place_b")
+    after = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    return (before + after) * (100 + SIMILAR) >= (F.col("n_a") + F.col("n_b")) * SIMILAR
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, all_lists: bool) -> DataFrame:
     """The pairs (a, b) of set keys that really are similar, compared on the texts of one document each.
 
-    ``pairs`` has a row for every list in which the two meet, or for some of them without ``all_lists``.
+    ``pairs`` has a row for every list in which the two meet, or for some of them without ``all_lists``, with the
+    smaller and the larger of the two sizes as ``n_a`` and ``n_b``.
     """
-    smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    fits = (100 * smaller >= SIMILAR * larger) & (F.col("meetings") >= (_least_meetings() if all_lists else 1 + F.floor(smaller / PER_MEETING)))
-    side = {s: sets.select(F.col("set_key").alias(s), F.col("first_id").alias(f"id_{s}"), F.col("n").alias(f"n_{s}")) for s in "ab"}
-    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("meetings"))
-    pairs = stored(pairs.join(side["a"], "a").join(side["b"], "b").where(fits), "similar-candidates")
+    fits = (100 * F.col("n_a") >= SIMILAR * F.col("n_b")) & (F.col("meetings") >= (_least_meetings() if all_lists else 1 + F.floor(F.col("n_a") / PER_MEETING)))
+    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("meetings"), F.min("n_a").alias("n_a"), F.min("n_b").alias("n_b"))
+    side = {s: sets.select(F.col("set_key").alias(s), F.col("first_id").alias(f"id_{s}")) for s in "ab"}
+    pairs = stored(stored(pairs.where(fits), "similar-enough").join(side["a"], "a").join(side["b"], "b"), "similar-candidates")
     ids = pairs.select(F.col("id_a").alias("id")).union(pairs.select("id_b")).distinct()
     texts = keep_possible_matches(docs, F.col("doc_id"), stored(key_bitmap(ids, "id"), "similar-texts"))
     last: dict[str, np.ndarray] = {}
@@ -207,18 +217,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     order = np.argsort(frequent)
     by_value = frequent[order]
 
-    @F.udf("n bigint, set_key bigint, listed array<bigint>, elements array<bigint>", useArrow=False)
+    @F.udf("n bigint, set_key bigint, listed array<bigint>, common bigint, elements array<bigint>", useArrow=False)
     def profile(text: str | None):
         runs = word_runs(text)
         most = listed_elements(len(runs)) if len(runs) else 0
         at = np.minimum(np.searchsorted(by_value, runs), max(len(by_value) - 1, 0))
         known = by_value[at] == runs if len(by_value) else np.zeros(len(runs), bool)
         listed = runs[~known][:most]
-        if len(listed) < most:
+        n_common = most - len(listed)
+        if n_common:
             common = frequent[np.sort(order[at[known]])]
-            listed = np.concatenate([listed, common[:most - len(listed)]])
+            listed = np.concatenate([listed, common[:n_common]])
         small = runs.tolist() if len(runs) <= LARGEST_SMALL_SET else None
-        return len(runs), set_key(runs), listed.tolist(), small
+        return len(runs), set_key(runs), listed.tolist(), n_common, small
 
     profiles = stored(docs.select("doc_id", profile("body").alias("p")).select("doc_id", "p.*"), "word-run-sets")
     filled = profiles.where("n > 0")
@@ -227,22 +238,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     boundary = _best_boundary({r["n"]: r["count"] for r in sizes})
     links = _small_set_links(sets, boundary)
 
-    entries = filled.where(100 * F.col("n") >= SIMILAR * (boundary + 1)).select(F.explode("listed").alias("run"), "set_key").repartition("run")
-    lists = entries.groupBy("run").agg(F.min("set_key").alias("centre"), F.max("set_key").alias("other")).where("centre <> other")
-    shared = stored(entries.join(lists.select("run", "centre"), "run").distinct(), "shared-runs")
-    to_centre = shared.where("set_key <> centre").select(F.col("set_key").alias("a"), F.col("centre").alias("b"))
+    # Edited copies of a text list their rare edits first, so the set with the most common runs is the one that most
+    # others derive from.  As the centre of its lists it joins them all; ties go by the key's lower bits.
+    typical = F.shiftleft("common", 40).bitwiseOR(F.col("set_key").bitwiseAND(F.lit((1 << 40) - 1)))
+    entries = filled.where(100 * F.col("n") >= SIMILAR * (boundary + 1)).select(F.posexplode("listed").alias("place", "run"), "set_key", "n", typical.alias("typical"))
+    entries = entries.repartition("run")
+    lists = entries.groupBy("run").agg(F.max_by("set_key", "typical").alias("centre"), F.max_by("n", "typical").alias("n_centre"), F.min("set_key").alias("first"), F.max("set_key").alias("last"))
+    lists = lists.where("first <> last").select("run", "centre", "n_centre")
+    shared = stored(entries.join(lists, "run").select("run", "set_key", F.col("n").cast("int").alias("n"), "place", "centre", "n_centre").distinct(), "shared-runs")
+    sizes_of = lambda a, b: [F.least(a, b).alias("n_a"), F.greatest(a, b).alias("n_b")]
+    to_centre = shared.where("set_key <> centre").select(F.col("set_key").alias("a"), F.col("centre").alias("b"), *sizes_of("n", "n_centre"))
     links = stored(links.unionByName(_similar(to_centre, sets, docs, all_lists=False)), "links")
     roots = connected_components(links)
 
     # What is left to compare: members of a list that are still in different components.
-    members = shared.join(roots, shared["set_key"] == roots["node"], "left").select("run", "set_key", F.coalesce("root", "set_key").alias("root"))
+    members = shared.join(roots, shared["set_key"] == roots["node"], "left").select("run", "set_key", "n", "place", F.coalesce("root", "set_key").alias("root"))
     members = stored(members, "list-members")
     parts = members.groupBy("run", "root").count().groupBy("run").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
     members = stored(members.join(stored(parts.where("parts > 1"), "open-lists"), "run"), "open-members")
-    outside = members.where("root <> main").select("run", F.col("set_key").alias("a"), F.col("root").alias("root_a"))
-    others = members.select("run", F.col("set_key").alias("b"), F.col("root").alias("root_b"), (F.col("root") == F.col("main")).alias("in_main"))
-    met = outside.join(others, "run").where("root_a <> root_b and (in_main or a > b)")
-    pair = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
+    side = {s: [F.col("set_key").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("root", "n", "place")]] for s in "ab"}
+    outside = members.where("root <> main").select("run", *side["a"])
+    others = members.select("run", *side["b"], (F.col("root") == F.col("main")).alias("in_main"))
+    met = outside.join(others, (outside["run"] == others["run"]) & F.expr("root_a <> root_b and (in_main or a > b)") & _can_be_similar())
+    pair = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), *sizes_of("n_a", "n_b")]
     roots = stored(connected_components(links.unionByName(_similar(met.select(*pair), sets, docs, all_lists=True))), "components")
 
     labelled = profiles.select("doc_id", "n", F.when(F.col("n") > 0, F.col("set_key")).alias("set_key"))
