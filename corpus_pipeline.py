@@ -41,12 +41,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the source mix takes them."""
+    """The documents that the source mix takes, in its order; one taken twice is there twice."""
     return mixed_documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Shard and slot of every document of the mix."""
+    """Every document of the mix, whole, with its shard and slot."""
     return shard_documents(docs, n_shards=24)
 
 

@@ -26,6 +26,7 @@ WORDS = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"[.!?:]\s+|\n")
 SHINGLE = 5
 BLOCK = 32
+SHORTEST_STEP = 64
 ASIDE = 0.3
 LEAK = "array<struct<item_id:bigint,score:double,question:double,answer:double>>"
 
@@ -39,6 +40,11 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+def passage_step(n_words: int) -> int:
+    """Words between the starts of passages that hold an item of this length: a power of two, at least its length."""
+    return max(SHORTEST_STEP, 1 << (n_words - 1).bit_length())
+
+
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     """An item's answer is its last sentence or line; an item of one sentence is all question."""
     ends = [m.end() for m in SENTENCE_END.finditer(text.strip())]
@@ -49,19 +55,20 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
 class ItemIndex:
     """Inverted lists in blocks of items, each with the highest weight that a term has in the block.
 
+    All items share one length of passage, ``2 * step`` words; ``step`` is at least the longest item.
+
     Weights are BM25 impacts divided by the item's score for its own text, so one threshold between 0 and
     1 suits all items.
     """
 
-    def __init__(self, items: list[tuple[int, str]], frequencies: dict[str, int], n_items: int, mean_length: float, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str]], step: int, frequencies: dict[str, int], n_items: int, mean_length: float, k1: float = 1.2, b: float = 0.75):
         self.ids = [i for i, _ in items]
         self.parts = [tuple(shingles(part) for part in question_and_answer(text)) for _, text in items]
-        self.longest = 1
+        self.step = step
         lists: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for number, (_, text) in enumerate(items):
             counts = Counter(words_of(text))
             length = sum(counts.values())
-            self.longest = max(self.longest, length)
             impacts = {
                 w: math.log(1 + (n_items - frequencies[w] + 0.5) / (frequencies[w] + 0.5)) * c * (k1 + 1) / (c + k1 * (1 - b + b * length / mean_length))
                 for w, c in counts.items()
@@ -98,15 +105,14 @@ class ItemIndex:
                     scores[number] += impact
         return [(number, score) for number, score in scores.items() if score >= threshold]
 
-    def leaks(self, text: str | None, threshold: float, overlap: float) -> list[tuple[int, float, float, float]]:
-        """Items whose question and answer both occur in a passage of the text, best passage first.
+    def leaks(self, words: list[str], threshold: float, overlap: float) -> list[tuple[int, float, float, float]]:
+        """Items whose question and answer both occur in a passage of the text, each with its best passage.
 
-        Passages are twice as long as the longest item and overlap by half, so every item lies whole in one.
+        Passages overlap by half, so every item lies whole in one.
         """
-        words = words_of(text)
         best: dict[int, tuple[float, float, float]] = {}
-        for start in range(0, max(1, len(words) - self.longest), self.longest):
-            passage = words[start:start + 2 * self.longest]
+        for start in range(0, max(1, len(words) - self.step), self.step):
+            passage = words[start:start + 2 * self.step]
             hits = self.search(passage, threshold)
             held = shingles(passage) if hits else set()
             for number, score in hits:
@@ -132,7 +138,8 @@ def leak_finder(
     """Index the test items (``item_id``, ``text``); the result turns a text column into its leaked items.
 
     The index is shipped to the executors in parts of about ``index_bytes`` of item text; more items mean
-    more parts, each searched with every passage.  Items without words match nothing; items that repeat a
+    more parts, each searched with every passage.  The length of the passages follows from an item's own
+    length, whatever other items there are.  Items without words match nothing; items that repeat a
     text are all reported.
     """
     items = items.select("item_id", "text").where("item_id is not null and text is not null")
@@ -146,15 +153,20 @@ def leak_finder(
         held = sorted((r["item_id"], r["text"]) for r in items.where(F.col("part") == part).collect() if words_of(r["text"]))
         counted = words.join(words.where(F.col("part") == part).select("word").distinct(), "word").groupBy("word").count()
         frequencies = defaultdict(lambda: 1, {r["word"]: r["count"] for r in counted.collect()})
+        by_step = defaultdict(list)
+        for item in held:
+            by_step[passage_step(len(words_of(item[1])))].append(item)
         if held:
-            searches.append(_search(ItemIndex(held, frequencies, n_items, max(1.0, n_words / n_items)), threshold, overlap))
+            indexes = [ItemIndex(by_step[step], step, frequencies, n_items, max(1.0, n_words / n_items)) for step in sorted(by_step)]
+            searches.append(_search(indexes, threshold, overlap))
     return lambda text: F.concat(F.array().cast(LEAK), *[search(text) for search in searches])
 
 
-def _search(index: ItemIndex, threshold: float, overlap: float) -> Callable[[Column], Column]:
+def _search(indexes: list[ItemIndex], threshold: float, overlap: float) -> Callable[[Column], Column]:
     @F.udf(LEAK, useArrow=False)
     def search(text: str | None):
-        return index.leaks(text, threshold, overlap)
+        words = words_of(text)
+        return [leak for index in indexes for leak in index.leaks(words, threshold, overlap)]
 
     return search
 

@@ -82,8 +82,9 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in 24 shards of near equal bytes."""
-    placed = shard_documents(read_corpus(spark, folder, "documents"), n_shards=24)
+    """All documents in 24 shards of near equal bytes, written as one folder a shard; returns where each one is."""
+    documents = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    placed = stored(shard_documents(documents, n_shards=24), "shards", folders=("shard",))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )

@@ -34,6 +34,11 @@ MARKS = frozenset(
     "contentinfo cookie cookies disqus footer form header menu modal nav navbar navigation newsletter notice popup promo "
     "promoted related replies search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that may stand beside a mark in one name, as in "site-footer" or "comment-list".
+BESIDE_MARKS = frozenset(
+    "area bar block bottom box container content global inner left links list main mobile outer page panel posts primary right "
+    "row secondary section site text top wrap wrapper".split()
+)
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>]*/>|.*?(?:</\1\s*>|(?=<body\b)|\Z))"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)""",
@@ -94,11 +99,24 @@ def classify(tree: tuple | int, features: tuple) -> int:
     return tree
 
 
+def names_page_part(attributes: str) -> bool:
+    """Whether a class, id or role names a part around the article.
+
+    A name counts as a whole: "site-footer" is a footer, "has-sidebar" and "related-work" name other things.
+    """
+    for name in " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split():
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        if words & MARKS and words <= MARKS | BESIDE_MARKS:
+            return True
+    return False
+
+
 def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
     """Blocks in page order: text, words, link density, whether inside an article, whether inside a page part."""
     blocks, parts, linked = [], [], 0
     open_elements: list[tuple[str, int, int]] = [("", 0, 0)]  # name, in article, in page part
     in_link = False
+    articles = 0
 
     def close_block() -> None:
         nonlocal parts, linked
@@ -137,11 +155,13 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
                 del open_elements[depth:]
         elif name not in VOID:
             _, article, part = open_elements[-1]
+            if name in ARTICLE_PARTS and not articles and not any(e[0] in ("nav", "aside", "footer") for e in open_elements):
+                part = 0  # a form or a named wrapper around the page's first article says nothing about it
+            articles += name in ARTICLE_PARTS
             article = int(article or name in ARTICLE_PARTS)
-            if name not in ("html", "body", "article", "main"):
-                marks = " ".join("".join(m) for m in NAMES.findall(tag[4])).lower() if "=" in tag[4] else ""
-                marked = marks and not MARKS.isdisjoint(re.split(r"[^a-z]+", marks))
-                part = int(part or bool(marked) or name in PAGE_PARTS or name == "header" and not article)
+            if name not in ("html", "body", "main"):
+                marked = "=" in tag[4] and names_page_part(tag[4])
+                part = int(part or marked or name in PAGE_PARTS or name == "header" and not article)
             open_elements.append((name, article, part))
     add(html[at:])
     close_block()

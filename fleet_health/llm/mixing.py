@@ -68,7 +68,7 @@ def _running_start(df: DataFrame, group: str, part: str, order: list[str], value
     )
 
 
-def _schedule(sources: list, block_words: int, spark) -> DataFrame:
+def _schedule(sources: list, spark) -> DataFrame:
     """The mix as rows (position, source number, rank of the position within its source)."""
     blocks = [s["n_slots"] for s in sources]
     n = sum(blocks)
@@ -81,25 +81,14 @@ def _schedule(sources: list, block_words: int, spark) -> DataFrame:
     return _running_start(slots, "source_no", "part", ["position"], F.lit(1), "rank").select("position", "source_no", "rank")
 
 
-def mix_sources(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-    weights: tuple[int, ...] = (5, 2, 1),
-    volume: float = 1.5,
-    most_repeats: int = 2,
-    block_words: int = 64,
-    seed: int = 17,
+def _pieces(
+    docs: DataFrame, id_col: str, text_col: str, source_col: str,
+    weights: tuple[int, ...], volume: float, most_repeats: int, block_words: int, seed: int,
 ) -> DataFrame:
-    """How many words of every document the mix takes.
-
-    Sources in code-point order (null last) weigh ``weights``, repeated as needed, and share ``volume``
-    times all words; none is asked for more than ``most_repeats`` times its own words.  Returns
-    ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``.
+    """Every document cut at block borders, with the positions of the mix that take each piece.
 
-    Documents without words take no part (``taken`` is 0).  Rows that repeat an id count as documents of
-    their own.  An empty table gives an empty result.  Other columns are ignored.
+    A piece that several passes over its source take has one row for each; one that none takes has a row
+    without a position.
     """
     sized = docs.select(
         F.col(id_col).alias("doc_id"),
@@ -121,18 +110,20 @@ def mix_sources(
     numbered = docs.sparkSession.createDataFrame(
         [(i, *r) for i, r in enumerate(sources)], "source_no int, source string, source_size long, target double, take long, per_pass long, n_slots long"
     )
-    slots = _schedule(sources, block_words, docs.sparkSession)
+    slots = _schedule(sources, docs.sparkSession)
 
     # The points give a source its share within a few positions; ranks left over close the schedule.
     given = slots.groupBy("source_no").agg(F.count(F.lit(1)).alias("given"))
     missing = numbered.join(given, "source_no", "left").withColumn("given", F.coalesce("given", F.lit(0)))
-    missing = missing.where("given < n_slots").select("source_no", F.explode(F.sequence("given", F.col("n_slots") - 1)).alias("rank"))
-    start = F.floor(F.col("rank") / F.col("per_pass")) * F.col("source_size") + F.col("block") * block_words
+    missing = missing.where("given < n_slots").select("source_no", "given", F.explode(F.sequence("given", F.col("n_slots") - 1)).alias("rank"))
+    closing = F.lit(sum(s["n_slots"] for s in sources)) + (F.col("rank") - F.col("given")) * len(sources) + F.col("source_no")
+    start = F.col("pass_no") * F.col("source_size") + F.col("block") * block_words
     used = (
-        slots.select("source_no", "rank").unionByName(missing)
+        slots.select("position", "source_no", "rank").unionByName(missing.select(closing.alias("position"), "source_no", "rank"))
         .join(numbered, "source_no").where("rank < n_slots")
+        .withColumn("pass_no", F.floor(F.col("rank") / F.col("per_pass")))
         .withColumn("block", F.col("rank") % F.col("per_pass"))
-        .select("source_no", "block", F.least(F.lit(block_words), F.col("take") - start).alias("words"))
+        .select("source_no", "block", "pass_no", "position", F.least(F.lit(block_words), F.col("take") - start).alias("words"))
     )
 
     lines = _running_start(sized, "source", "part", ["shuffled", "doc_id", "size"], F.col("size"), "start")
@@ -140,25 +131,94 @@ def mix_sources(
         numbered.select("source_no", F.col("source").alias("name"), "source_size", "target"), F.col("source").eqNullSafe(F.col("name"))
     ).select("doc_id", "size", "source_no", "source_size", "target", "start")
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
-    pieces = lines.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
+    # A document without words has one piece, which no position takes.
+    blocks = F.when(F.col("size") > 0, F.sequence(first, last)).otherwise(F.array(F.lit(-1).cast("long")))
+    pieces = lines.withColumn("block", F.explode(blocks))
     begin = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
     end = F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
     overlap = F.greatest(F.least(end, F.coalesce("words", F.lit(0))) - begin, F.lit(0))
-    row = ["doc_id", "size", "source_size", "target", "source_no", "start"]
-    taken = pieces.join(used, ["source_no", "block"], "left").groupBy(*row).agg(F.coalesce(F.sum(overlap), F.lit(0)).alias("taken"))
-    wordless = lines.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
-    return taken.unionByName(wordless).select("doc_id", "size", "source_size", "target", "taken")
+    return pieces.join(used, ["source_no", "block"], "left").select(
+        "doc_id", "size", "source_no", "source_size", "target", "start", "pass_no",
+        F.when(overlap > 0, F.col("position")).alias("position"),
+        (F.col("block") * block_words + begin - F.col("start")).alias("first_word"),
+        overlap.alias("n_words"),
+    )
+
+
+def mix_schedule(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[int, ...] = (5, 2, 1),
+    volume: float = 1.5,
+    most_repeats: int = 2,
+    block_words: int = 64,
+    seed: int = 17,
+) -> DataFrame:
+    """The mix itself: which words of which document stand at each position.
+
+    Returns ``position`` (ascending, with gaps), ``pass_no`` (how often the source was used up before),
+    ``doc_id``, ``first_word`` (from 0) and ``n_words``.  A position holds up to ``block_words`` words of one
+    source, from one document or several.  Odd rows are treated as in ``mix_sources``.
+    """
+    pieces = _pieces(docs, id_col, text_col, source_col, weights, volume, most_repeats, block_words, seed)
+    return pieces.where("position is not null").select("position", "pass_no", "doc_id", "first_word", "n_words")
+
+
+def mix_sources(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[int, ...] = (5, 2, 1),
+    volume: float = 1.5,
+    most_repeats: int = 2,
+    block_words: int = 64,
+    seed: int = 17,
+) -> DataFrame:
+    """How many words of every document the mix takes, and where it first does.
+
+    Sources in code-point order (null last) weigh ``weights``, repeated as needed, and share ``volume``
+    times all words; none is asked for more than ``most_repeats`` times its own words.  Returns
+    ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``first_position`` in the schedule.
+
+    Documents without words take no part (``taken`` is 0, no position).  Rows that repeat an id count as
+    documents of their own.  An empty table gives an empty result.  Other columns are ignored.
+    """
+    pieces = _pieces(docs, id_col, text_col, source_col, weights, volume, most_repeats, block_words, seed)
+    taken = pieces.groupBy("doc_id", "size", "source_size", "target", "source_no", "start").agg(
+        F.sum("n_words").alias("taken"), F.min("position").alias("first_position")
+    )
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "first_position")
+
+
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to its ``n``-th word, which must not be its last."""
+    space = r"[\x20\x09-\x0D]+"
+    opening = F.when(text.rlike(f"^{space}"), 1).otherwise(0)
+    rest = F.element_at(F.split(text, F.lit(space), (n + opening + 1).cast("int")), -1)
+    return F.regexp_replace(F.left(text, F.char_length(text) - F.char_length(rest)), f"{space}$", "")
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: each document as often as its words were taken.
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents in the order of the mix, with the columns of ``docs``.
 
-    A document of which less than half was taken is left out; taken twice, it appears twice.
+    Each pass over a source gives its documents once, at the first position that takes them.  The document
+    at which the last pass ends is cut there, so it holds only the words taken.  The rows lie in ascending
+    partitions, sorted.  Documents without words are left out.  Rows that repeat an id share the words taken
+    from all of them.
     """
-    plan = mix_sources(docs, id_col=id_col, **options)
-    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    plan = plan.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max(copies).alias("mixed_copies")).where("mixed_copies > 0")
-    repeated = docs.join(plan, docs[id_col] == plan["mixed_id"])
-    return repeated.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_copies")))).select(
-        *[docs[c] for c in docs.columns]
+    schedule = mix_schedule(docs, id_col, text_col, **options)
+    plan = schedule.groupBy("doc_id", "pass_no").agg(F.min("position").alias("position"), F.sum("n_words").alias("n_words"))
+    plan = stored(plan, "mix-plan")
+    positions = (plan.agg(F.max("position")).first()[0] or 0) + 1
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"))
+    text = F.col("document")[text_col]
+    placed = whole.join(plan, F.col("id").eqNullSafe(F.col("doc_id")))
+    placed = placed.repartitionById(partitions, F.floor(F.col("position") * partitions / positions).cast("int"))
+    taken = F.when(F.col("n_words") < count_words(text), first_words(text, F.col("n_words"))).otherwise(text)
+    return placed.sortWithinPartitions("position", "id").select(
+        *[(taken if c == text_col else F.col("document")[c]).alias(c) for c in docs.columns]
     )

@@ -70,38 +70,38 @@ def shard_documents(
     pieces_per_shard: int = 16,
     tolerance: float = 0.02,
 ) -> DataFrame:
-    """Assign every document to a shard so that shards hold near equal bytes.
+    """Put every document into a shard so that shards hold near equal bytes.
 
-    Returns ``doc_id``, ``size`` (UTF-8 bytes plus ``row_overhead``), ``text_crc32``, ``shard`` and
-    ``slot``, the row's gapless position in its shard.  Each shard is made of ``pieces_per_shard``
-    runs of the sort order, so no task has to order a whole shard.
+    Returns the whole documents with ``size`` (UTF-8 bytes plus ``row_overhead``), ``text_crc32``,
+    ``shard`` and ``slot``, the row's gapless position in its shard; columns of these names in ``docs``
+    are replaced.  Boundaries are found on a narrow table of sizes and keys, then the documents are
+    exchanged once.  Each shard is made of ``pieces_per_shard`` runs of the sort order, so no task has to
+    order a whole shard.
 
     A null text has no bytes, its CRC is that of the empty text.  Rows that repeat an id each get
-    their own slot.  An empty table gives an empty result.  Other columns are ignored.
+    their own slot.  An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     text_bits = F.shiftrightunsigned(F.xxhash64(text), 24)
     id_bits = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("order")), 41)
-    keyed = stored(
-        docs.select(
-            F.col(id_col).alias("doc_id"),
-            (F.octet_length(text).cast("long") + row_overhead).alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.shiftleft(text_bits, 23).bitwiseOR(id_bits).alias("sort_key"),
-        ),
-        "shard-keys",
-    )
+    size = (F.octet_length(text).cast("long") + row_overhead).alias("size")
+    sort_key = F.shiftleft(text_bits, 23).bitwiseOR(id_bits).alias("sort_key")
+    keyed = stored(docs.select(size, sort_key), "shard-keys")
     cuts = F.lit(_boundaries(keyed, n_shards * pieces_per_shard, tolerance) or [0]).cast("array<bigint>")
-    placed = keyed.withColumn("piece", F.size(F.filter(cuts, lambda cut: cut <= F.col("sort_key"))))
-    placed = placed.withColumn("shard", F.floor(F.col("piece") / pieces_per_shard).cast("int"))
+    piece = F.size(F.filter(cuts, lambda cut: cut <= F.col("sort_key"))).alias("piece")
+    shard = F.floor(F.col("piece") / pieces_per_shard).cast("int").alias("shard")
 
-    counts = placed.groupBy("shard", "piece").agg(F.count(F.lit(1)).alias("rows"))
+    counts = keyed.select(piece).groupBy("piece").agg(F.count(F.lit(1)).alias("rows")).select("*", shard)
     earlier = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("piece", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"))
-    in_piece = Window.partitionBy("piece").orderBy("sort_key", "doc_id", "size", "text_crc32")
+    offsets = counts.select("piece", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"))
+    whole = docs.select(
+        F.struct("*").alias("document"), F.col(id_col).alias("id"), size, F.crc32(text.cast("binary")).alias("text_crc32"), sort_key
+    ).select("*", piece)
+    in_piece = Window.partitionBy("piece").orderBy("sort_key", "id", "size", "text_crc32")
+    kept = [c for c in docs.columns if c.lower() not in ("size", "text_crc32", "shard", "slot")]
     # One offset per piece: the table's size is set by the arguments, not by the data.
     return (
-        placed.withColumn("position", F.row_number().over(in_piece) - 1)
+        whole.withColumn("position", F.row_number().over(in_piece) - 1)
         .join(F.broadcast(offsets), "piece")
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("position") + F.col("offset")).alias("slot"))
+        .select(*[F.col("document")[c].alias(c) for c in kept], "size", "text_crc32", "shard", (F.col("position") + F.col("offset")).alias("slot"))
     )

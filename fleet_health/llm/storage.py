@@ -14,13 +14,14 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, folders: tuple[str, ...] = ()) -> DataFrame:
     """Write a DataFrame once to the shared checkpoint folder and return it read back.
 
     Later steps then start from files that every executor sees, so a lost executor costs only
-    its own tasks, and Spark knows the size of the table when it plans joins on it.
+    its own tasks, and Spark knows the size of the table when it plans joins on it.  ``folders`` are
+    columns whose values get a folder each.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

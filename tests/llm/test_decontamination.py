@@ -27,3 +27,12 @@ def test_odd_items_and_empty_tables(spark):
     assert leaks(spark, [(1, "a b c")], [(1, None), (2, ""), (3, "a b c"), (4, "a b c")]) == {1: [3, 4]}
     assert leaks(spark, [(1, "a b c")], []) == {1: []}
     assert leaks(spark, [], [(1, "a")]) == {}
+
+
+def test_an_unrelated_long_item_changes_nothing(spark):
+    items = [(i, f"{' '.join(prose(i, 20))}? {' '.join(prose(500 + i, 6))}.") for i in range(30)]
+    question, answer = items[4][1].split("? ")
+    rows = [(1, items[9][1]), (2, f"{question} {' '.join(prose(1000, 300))} {answer}")]
+    alone = leaks(spark, rows, items)
+    assert alone == {1: [9], 2: []}
+    assert leaks(spark, rows, [*items, (99, " ".join(prose(2000, 900)))]) == alone

@@ -25,3 +25,17 @@ def test_article_without_its_surroundings(spark):
     rows = spark.createDataFrame([(i, html) for i, (html, _) in pages.items()], "page_id int, html string")
     found = {r.page_id: r.text for r in rows.select("page_id", main_text(F.col("html")).alias("text")).collect()}
     assert found == {i: text for i, (_, text) in pages.items()}
+
+
+def test_names_and_wrappers_around_an_article(spark):
+    article = "<article><h1>Title</h1><p class='social-science'>First.</p><h2 id=related-work>Related work</h2><p>Second.</p></article>"
+    text = "Title\nFirst.\nRelated work\nSecond."
+    pages = [
+        f"<div class='layout has-sidebar'>{article}</div>", f"<form id='page'>{article}</form>", f"<div class='modal'>{article}</div>",
+        f"{article}<div id='comments'><article><p>I liked this one a lot, thank you.</p></article></div>",
+        f"<aside><article><p>Read this other story next.</p></article></aside><main>{article}</main>",
+        f"{article}<div class='site-footer'><p>All about the people behind these pages.</p></div>",
+    ]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")
+    found = {r.page_id: r.text for r in rows.select("page_id", main_text(F.col("html")).alias("text")).collect()}
+    assert found == dict.fromkeys(range(len(pages)), text)
