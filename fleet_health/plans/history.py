@@ -23,3 +23,10 @@ def incident_followup(spark: SparkSession, folder: str) -> DataFrame:
     return his.incident_followup(
         read_table(spark, folder, "incident_log"), read_table(spark, folder, "maintenance_notes")
     )
+
+
+def shared_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every incident, how many other batteries of its group had one at the same time."""
+    return his.shared_incidents(
+        read_table(spark, folder, "cycle_stats").dropDuplicates(), read_table(spark, folder, "incident_log").dropDuplicates()
+    )
