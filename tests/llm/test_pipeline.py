@@ -1,8 +1,14 @@
-from corpus_tables import documents, prose
+import corpus_tables
+from corpus_tables import documents
 
 import corpus_pipeline
 
 
+def prose(seed: int, n: int) -> list[str]:
+    """Made-up words of letters only."""
+    return [w.translate(str.maketrans("0123456789", "abcdefghij")) for w in corpus_tables.prose(seed, n)]
+
+
 def corpus(spark, folder, rows, items, toxic):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
