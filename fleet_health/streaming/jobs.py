@@ -8,19 +8,22 @@ loses nor double counts input:
 * ``alert_coverage_stream`` keeps per-asset counts in Spark's own streaming
   state and writes the whole result table on every batch.
 * ``sample_ingest_stream`` and ``cycle_incident_stream`` land raw lines per
-  batch, then recompute the samples, or the cycles and incidents, of the asset buckets the batch touched from these
+  batch.  Once the available input has landed, they recompute the samples, or
+  the cycles and incidents, of the asset buckets with new lines from these
   buckets' landed lines and overwrite just those bucket partitions (an upsert
   by asset bucket).  Late lines therefore still count, an incident that they
-  clear disappears, and other buckets are neither read nor touched.
+  clear disappears, other buckets are neither read nor touched, and a bucket is
+  rewritten once however many batches brought its lines.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from fleet_health.functions.columns import file_stem
 from fleet_health.operators import cycles as cyc
@@ -73,18 +76,42 @@ def alert_coverage_stream(
 # ---------------------------------------------------------------- sample ingest
 
 
-def _land(batch: DataFrame, batch_id: int, landing: str, buckets: int) -> tuple[list[int], DataFrame]:
-    """Keep a batch's raw lines; return the asset buckets it touches and all lines landed in them so far."""
-    spark = batch.sparkSession
-    landed_here = os.path.join(landing, f"batch_id={batch_id}")
-    of_line = asset_bucket(file_stem(F.col("source_file")), buckets)
-    batch.withColumn("asset_bucket", of_line).repartition("asset_bucket").write.mode("overwrite").partitionBy(
-        "asset_bucket"
-    ).parquet(landed_here)
-    # At most one number per bucket.
-    touched = [r[0] for r in spark.read.parquet(landed_here).select("asset_bucket").distinct().collect()]
-    landed = spark.read.schema(StructType([*TELEMETRY_ROWS.fields, StructField("asset_bucket", IntegerType())]))
-    return touched, landed.parquet(landing).where(F.col("asset_bucket").isin(touched)).select(*TELEMETRY_ROWS.fieldNames())
+_LANDED = StructType(
+    [*TELEMETRY_ROWS.fields, StructField("batch_id", LongType()), StructField("asset_bucket", IntegerType())]
+)
+
+
+def _land(lines: DataFrame, out_dir: str, buckets: int) -> None:
+    """Keep the raw lines of every micro-batch, by asset bucket, until no more input is available."""
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        of_line = asset_bucket(file_stem(F.col("source_file")), buckets)
+        batch.withColumn("asset_bucket", of_line).repartition("asset_bucket").write.mode("overwrite").partitionBy(
+            "asset_bucket"
+        ).parquet(os.path.join(out_dir, "_landing", f"batch_id={batch_id}"))
+
+    _run(lines.writeStream.foreachBatch(land), os.path.join(out_dir, "_checkpoint"))
+
+
+def _refresh(spark: SparkSession, out_dir: str, upsert: Callable[[list[int], DataFrame], None]) -> None:
+    """Call ``upsert`` with the buckets that have new lines and all lines landed in them so far.
+
+    The last batch that reached the tables is written down afterwards, so a run that stops in between is made
+    good by the next one.
+    """
+    landing, marker = os.path.join(out_dir, "_landing"), os.path.join(out_dir, "_refreshed")
+    if not path_exists(spark, landing):
+        return
+    landed = spark.read.schema(_LANDED).parquet(landing)
+    done = None
+    if path_exists(spark, marker):
+        done = spark.read.schema("batch_id bigint").parquet(marker).agg(F.max("batch_id")).first()[0]
+    # At most one row per bucket.
+    new = landed.where(F.col("batch_id") > F.lit(-1 if done is None else done)).groupBy("asset_bucket").agg(F.max("batch_id")).collect()
+    if new or done is None:  # without any line yet, the tables are made empty
+        touched = [r[0] for r in new]
+        upsert(touched, landed.where(F.col("asset_bucket").isin(touched)).select(*TELEMETRY_ROWS.fieldNames()))
+        spark.createDataFrame([(max((r[1] for r in new), default=-1),)], "batch_id bigint").write.mode("overwrite").parquet(marker)
 
 
 def sample_ingest_stream(
@@ -96,18 +123,16 @@ def sample_ingest_stream(
 ) -> DataFrame:
     """Keep the samples table current as lines arrive; per file: rows, distinct start times, rows without one.
 
-    A late line can renumber the cycles and samples of its file, so a batch rewrites the buckets it touches.
+    A late line can renumber the cycles and samples of its file, so buckets with new lines are rewritten.
     """
-    lines = _stream(spark, source, TELEMETRY_ROWS, files_per_batch)
-    landing = os.path.join(out_dir, "_landing")
     samples_table = os.path.join(out_dir, "samples")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched, history = _land(batch, batch_id, landing, buckets)
+    def upsert(touched: list[int], history: DataFrame) -> None:
         samples = tel.ingest_csv(history).withColumn("asset_bucket", asset_bucket(F.col("asset_id"), buckets))
         replace_buckets(samples, touched, samples_table, sample_block())
 
-    _run(lines.writeStream.foreachBatch(upsert), os.path.join(out_dir, "_checkpoint"))
+    _land(_stream(spark, source, TELEMETRY_ROWS, files_per_batch), out_dir, buckets)
+    _refresh(spark, out_dir, upsert)
     per_start = read_buckets(spark, samples_table, SAMPLES).groupBy(
         F.col("source_member").alias("source_file"), "cycle_start_time"
     ).agg(F.count(F.lit(1)).alias("rows"))
@@ -133,17 +158,15 @@ def cycle_incident_stream(
     """Cycle features and incident windows kept current as telemetry arrives (upsert by asset bucket).
 
     Both tables are partitioned by a fixed number of asset hash buckets, so the
-    folder count does not grow with the fleet.  A micro-batch lands its lines,
-    recomputes every asset of the buckets it touched from all landed lines, and
-    replaces just those buckets (dynamic partition overwrite, one file each).
+    folder count does not grow with the fleet.  Micro-batches land their lines;
+    then every asset of the buckets they touched is recomputed from all landed
+    lines, and just those buckets are replaced (dynamic partition overwrite, one
+    file each).
     """
-    lines = _stream(spark, source, TELEMETRY_ROWS, files_per_batch)
-    landing = os.path.join(out_dir, "_landing")
     incidents_table = os.path.join(out_dir, "incidents")
     cycles_table = os.path.join(out_dir, "cycles")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched, history = _land(batch, batch_id, landing, buckets)
+    def upsert(touched: list[int], history: DataFrame) -> None:
         cycles = cyc.cycle_features(tel.ingest_csv(history), with_bounds=True)
         cycles = cycles.withColumn("asset_bucket", asset_bucket(F.col("asset_id"), buckets)).checkpoint()
         windows = det.incident_windows_with_bounds(cycles.drop("asset_bucket"))
@@ -157,7 +180,8 @@ def cycle_incident_stream(
             incidents_table,
         )
 
-    _run(lines.writeStream.foreachBatch(upsert), os.path.join(out_dir, "_checkpoint"))
+    _land(_stream(spark, source, TELEMETRY_ROWS, files_per_batch), out_dir, buckets)
+    _refresh(spark, out_dir, upsert)
     schema = "asset_id string, cycle_id bigint, window_id string, incident_types string, severity_score double"
     if not path_exists(spark, incidents_table):
         return spark.createDataFrame([], schema)
