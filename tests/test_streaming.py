@@ -97,3 +97,23 @@ def test_late_lines_clear_the_only_incident(spark, folders):
     assert [r.window_id for r in jobs.cycle_incident_stream(spark, src, out).collect()] == ["u-12-1"]
     late.write.parquet(os.path.join(src, "b"))
     assert jobs.cycle_incident_stream(spark, src, out).collect() == []
+
+
+def test_buckets_are_rewritten_once_for_many_batches_and_after_a_stop(spark, data_dir, folders, monkeypatch):
+    src, out = folders
+    rows = read_table(spark, os.path.join(data_dir, "sf0.001"), "telemetry_rows")
+    rows.repartition(5).write.parquet(os.path.join(src, "a"))
+    expected = jobs.sample_ingest_stream(spark, src, os.path.join(out, "whole")).toPandas()
+    written, replace = [], jobs.replace_buckets
+
+    def stopped(*args):
+        raise RuntimeError("stopped before the tables were written")
+
+    monkeypatch.setattr(jobs, "replace_buckets", stopped)
+    with pytest.raises(RuntimeError, match="stopped before"):
+        jobs.sample_ingest_stream(spark, src, os.path.join(out, "parts"), files_per_batch=1)
+    monkeypatch.setattr(jobs, "replace_buckets", lambda *args: (written.append(args[2]), replace(*args)))
+    for _ in range(2):  # the second run finds nothing new
+        found = jobs.sample_ingest_stream(spark, src, os.path.join(out, "parts"), files_per_batch=1)
+        assert len(expected) and compare(found.toPandas(), expected) == []
+    assert len(os.listdir(os.path.join(out, "parts", "_landing"))) == 5 and len(written) == 1
