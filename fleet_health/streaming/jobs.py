@@ -185,7 +185,7 @@ def cycle_incident_stream(
     schema = "asset_id string, cycle_id bigint, window_id string, incident_types string, severity_score double"
     if not path_exists(spark, incidents_table):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(incidents_table).where("asset_id is not null").select(
+    return spark.read.schema(schema).parquet(incidents_table).where("asset_id is not null").select(
         "asset_id", "cycle_id", "window_id", "incident_types", "severity_score"
     )
 

@@ -117,3 +117,9 @@ def test_buckets_are_rewritten_once_for_many_batches_and_after_a_stop(spark, dat
         found = jobs.sample_ingest_stream(spark, src, os.path.join(out, "parts"), files_per_batch=1)
         assert len(expected) and compare(found.toPandas(), expected) == []
     assert len(os.listdir(os.path.join(out, "parts", "_landing"))) == 5 and len(written) == 1
+
+
+def test_streams_over_a_table_without_lines(spark, tmp_path):
+    spark.createDataFrame([], TELEMETRY_ROWS).write.parquet(str(tmp_path / "telemetry_rows.parquet"))
+    for job in (jobs.stream_sample_ingest, jobs.stream_cycle_incidents):
+        assert job(spark, str(tmp_path)).collect() == []
