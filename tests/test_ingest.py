@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fleet_health.functions.columns import file_stem, parent_name
 from fleet_health.operators import cycles as cyc
 from fleet_health.operators import detection as det
 from fleet_health.operators import ingest as ing
-from fleet_health.schemas import ARCHIVE_MEMBERS, STEP_RECORDS, TELEMETRY_ROWS
+from fleet_health.schemas import ARCHIVE_MEMBERS, RAW_NUMBER_FIELDS, STEP_RECORDS, TELEMETRY_ROWS
 from fleet_health.sources import steps as stp
 from fleet_health.sources import telemetry as tel
 
@@ -190,3 +191,25 @@ def test_extreme_and_suffixed_numbers_do_not_stop_the_job(spark):
     assert len(out) == len(values)
     assert sorted(r["temperature_c"] for r in out if r["temperature_c"] is not None) == [-1.5, 0.5, 1e20]
     assert tel.parse_report(rows).first()["bad_numbers"] > 0
+
+
+def test_number_fields_are_read_without_regular_expressions(spark, csv_rows, capsys):
+    # A table of readings has nine number fields a line, so an expression on each weighs heavily.
+    tel.parse_telemetry(csv_rows).select("source_file", *[name for _, name in RAW_NUMBER_FIELDS]).explain()
+    assert "RLIKE" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("2024-02-29 23:59:59", dt.datetime(2024, 2, 29, 23, 59, 59)), ("2025-02-29 00:00:00", None), ("2025-01-01 24:00:00", None),
+    ("2025-01-01 00:00:00\n", None), (" 2025-01-01 00:00:00", None), ("2025-01-01T00:00:00", None), ("3025-01-01 00:00:00", None),
+])
+def test_start_times_have_one_form(spark, text, expected):
+    assert spark.range(1).select(tel.parse_start_time(F.lit(text))).first()[0] == expected
+
+
+def test_names_come_from_the_path(spark):
+    paths = ["a/b/c.csv", "c.csv", "/c.csv", "a//c.csv", ".csv", "a/c.tar.gz", "a/", ""]
+    frame = spark.createDataFrame([(p,) for p in paths], "p string").select(file_stem(F.col("p")), parent_name(F.col("p")))
+    assert [tuple(r) for r in frame.collect()] == [
+        ("c", "b"), ("c", ""), ("c", ""), ("c", ""), (".csv", ""), ("c.tar", "a"), ("", "a"), ("", ""),
+    ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import incidents, timeline
 from fleet_health.functions.columns import parse_number
@@ -29,6 +30,12 @@ def test_numbers_ignore_white_space_around_them(spark):
     assert [r[0] for r in frame.select(parse_number(frame["raw"])).collect()] == [3.5, 3.5, -100.0, None, None, None, None, None]
 
 
+def test_only_plain_decimal_numbers_are_read(spark):
+    texts = ["1f", "0x1.0p3", "Infinity", "-1e999", "1.2.3", "--1", "+.5", "5.", "1E+2"]
+    frame = spark.createDataFrame([(t,) for t in texts], "raw string").select(parse_number(F.col("raw")).alias("n"))
+    assert [r.n for r in frame.collect()] == [None] * 6 + [0.5, 5.0, 100.0]
+
+
 def test_fill_values_are_medians(spark):
     frame = spark.createDataFrame([(1.0, True, None), (2.0, False, None), (9.0, None, None), (None, True, None)], "a double, b boolean, c double")
     fill = sc.fit_feature_fill(frame, ["a", "b", "c"])
