@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_health.functions.columns import file_stem
+from fleet_health.operators.overlaps import touching_assets
 from fleet_health.sources.telemetry import parse_telemetry
 
 KNOWN_TEMPERATURE_C = (-20.0, 120.0)
@@ -93,38 +96,39 @@ def incident_followup(incidents: DataFrame, notes: DataFrame) -> DataFrame:
 def shared_incidents(cycles: DataFrame, incidents: DataFrame) -> DataFrame:
     """For every incident, how many other assets of its group ran, or had an incident, at the same time.
 
-    Spans of time are cut into days, and only spans of one group that share a day are compared, so the work
-    follows what ran at the same time, not the length of the history.  ``same_type`` counts assets with an
-    incident of a common type.  Incidents without a start or an end, or of an unknown cycle, touch nothing.
+    ``same_type`` counts assets with an incident of a common type: an incident is entered under every
+    combination of types that it shares one with, so the work grows with the combinations in use, not with
+    how many assets run at once.  Incidents without a start or an end, or of an unknown cycle, touch nothing.
     """
     groups = cycles.groupBy("asset_id", "cycle_id").agg(F.first("asset_group").alias("asset_group"))
     names = F.transform(F.split(F.lower("incident_types"), ","), lambda t: F.regexp_replace(t, r"^\s+|\s+$", ""))
+    types = F.array_sort(F.array_distinct(F.filter(names, lambda t: t != "")))
     logged = incidents.select(
         "window_id", "asset_id", "cycle_id", F.col("window_start_time").alias("start"), F.col("window_end_time").alias("end"),
-        F.coalesce(F.array_distinct(F.filter(names, lambda t: t != "")), F.array().cast("array<string>")).alias("types"),
-    ).distinct().join(groups, ["asset_id", "cycle_id"], "left")
+        F.coalesce(F.array_join(types, ","), F.lit("")).alias("types"),
+    ).distinct().join(groups, ["asset_id", "cycle_id"], "left").checkpoint()
     length = F.make_dt_interval(secs=F.col("duration_s").cast("decimal(18,6)"))
     ran = cycles.select(
         "asset_group", "asset_id", F.col("cycle_start_time").alias("start"), (F.col("cycle_start_time") + length).alias("end"),
-        F.lit(None).cast("array<string>").alias("types"),
     )
+    in_use = logged.where("types != ''").select("types").distinct().withColumn("type", F.explode(F.split("types", ",")))
+    sharing = in_use.join(in_use.withColumnRenamed("types", "asked_types"), "type").select("types", "asked_types").distinct()
+
+    columns = ("asset_group", "among", "asset_id", "start", "end")
+
+    def spans(frame: DataFrame, *among: Column | str) -> DataFrame:
+        timed = frame.where("asset_group is not null and start <= end")
+        return timed.withColumn("among", F.concat_ws(",", *among))
 
-    def by_day(spans: DataFrame) -> DataFrame:
-        spans = spans.where("asset_group is not null and start <= end")
-        return spans.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
-
-    others = by_day(ran.unionByName(logged.select(*ran.columns)))
-    others = others.select("asset_group", "day", *[F.col(c).alias(f"other_{c}") for c in ("asset_id", "start", "end", "types")])
-    touching = (F.col("start") <= F.col("other_end")) & (F.col("other_start") <= F.col("end")) & (F.col("asset_id") != F.col("other_asset_id"))
-    # Two spans that share several days meet once, on the first of them.
-    once = F.col("day") == F.to_date(F.greatest("start", "other_start"))
-    met = by_day(logged).join(others, ["asset_group", "day"]).where(touching & once)
-    met = met.groupBy("window_id", "other_asset_id").agg(
-        F.max(F.col("other_types").isNull()).alias("running"), F.max(F.col("other_types").isNotNull()).alias("affected"),
-        F.max(F.coalesce(F.arrays_overlap("types", "other_types"), F.lit(False))).alias("same_type"),
+    running, affected, same_type = F.lit("running"), F.lit("affected"), F.lit("same_type")
+    others = [spans(ran, running), spans(logged, affected), spans(logged.join(sharing, "types"), same_type, "asked_types")]
+    asked = [spans(logged, running), spans(logged, affected), spans(logged.where("types != ''"), same_type, "types")]
+    met = touching_assets(
+        reduce(DataFrame.unionByName, [o.select(*columns) for o in others]),
+        reduce(DataFrame.unionByName, [a.select(*columns, "window_id") for a in asked]),
     )
     counts = ("running", "affected", "same_type")
-    met = met.groupBy("window_id").agg(*[F.count_if(c).alias(c) for c in counts])
+    met = met.groupBy("window_id").agg(*[F.sum(F.when(F.col("among").startswith(c), F.col("assets"))).alias(c) for c in counts])
     return logged.join(met, "window_id", "left").select(
         "window_id", "asset_id", "asset_group", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]
     )
