@@ -3,7 +3,7 @@ import re
 import pytest
 from corpus_tables import ODD, documents, prose
 
-from fleet_health.llm.ngram_join import near_duplicates
+from fleet_health.llm.ngram_join import near_duplicates, open_pairs
 
 
 def shingles(text: str | None) -> frozenset:
@@ -50,3 +50,11 @@ def test_repeated_rows_and_empty_table(spark):
     found = near_duplicates(documents(spark, [(2, "a b c"), (2, "a b c"), (1, "A  b C"), (3, "a b d")])).collect()
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (2, 1), (3, 3)]
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize(("own_edits", "pairs"), [(8, 0), (7, 45)])
+def test_copies_with_too_many_edits_are_not_paired(spark, own_edits, pairs):
+    # Ten sets of 50 elements that list their own edits first and then share all others.
+    rows = [(place, key, key, 50, place, 0) for key in range(1, 11) for place in range(own_edits, 15)]
+    members = spark.createDataFrame(rows, "run long, set_key long, root long, n int, place int, main long")
+    assert open_pairs(members).select("a", "b").distinct().count() == pairs
