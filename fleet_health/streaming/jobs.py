@@ -167,7 +167,7 @@ def cycle_incident_stream(
     cycles_table = os.path.join(out_dir, "cycles")
 
     def upsert(touched: list[int], history: DataFrame) -> None:
-        cycles = cyc.cycle_features(tel.ingest_csv(history), with_bounds=True)
+        cycles = cyc.cycle_features(tel.ingest_csv(history, by_cycle=True), with_bounds=True)
         cycles = cycles.withColumn("asset_bucket", asset_bucket(F.col("asset_id"), buckets)).checkpoint()
         windows = det.incident_windows_with_bounds(cycles.drop("asset_bucket"))
         replace_buckets(cycles, touched, cycles_table)

@@ -73,6 +73,19 @@ def test_csv_sample_clock(spark, csv_rows):
     assert rows[1]["mission_label"] == "reference mission"
 
 
+def test_samples_by_cycle_are_shuffled_before_columns_are_derived(spark, csv_rows, capsys):
+    """The same cycles, also with repeated lines and without a start time; timestamps and labels do not travel."""
+    lines = csv_rows.unionByName(csv_rows.limit(2)).unionByName(csv_rows.limit(3).withColumn("start_time", F.lit(None).cast("string")))
+    plain, by_cycle = (cyc.cycle_features(tel.ingest_csv(lines, by_cycle=x), with_bounds=True) for x in (False, True))
+    assert by_cycle.count() and sorted(map(str, by_cycle.collect())) == sorted(map(str, plain.collect()))
+    capsys.readouterr()
+    by_cycle.explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert any("asset_group" in part and "cycle_id" in part for part in shuffled)
+    assert not any("sample_timestamp" in part or "step_comment" in part for part in shuffled)
+
+
 def test_bad_start_time_is_cycle_zero_and_late_lines_follow_time(spark):
     a = "2024-01-01 00:00:00"
     # A line that arrives late (file order is not time order) and one with a broken start time.
